@@ -80,3 +80,12 @@ def resolve_rounds(calls: DataFrame, group_members: DataFrame, rounds: DataFrame
 
 def with_call_day(calls: DataFrame, ts_col: str = "ts", day_col: str = "day") -> DataFrame:
     return calls.withColumn(day_col, utc_day(ts_col))
+
+
+def classify_calls(calls: DataFrame, known_fns: Iterable[str]) -> DataFrame:
+    """Add ``reason``: NULL for a valid call, ``unknown_fn`` for a call type outside
+    ``known_fns`` (exact text), ``anonymous`` for a known call without an actor."""
+    return calls.withColumn(
+        "reason",
+        F.when(~F.coalesce(F.col("fn").isin(list(known_fns)), F.lit(False)), F.lit("unknown_fn"))
+        .when(F.col("actor_id").isNull(), F.lit("anonymous")))
