@@ -120,14 +120,6 @@ def tiered_pick(requests: DataFrame, group_members: DataFrame, words: DataFrame,
     return picked.select(*requests.columns, "tier", "word_id")
 
 
-def earliest_member_requests(group_members: DataFrame) -> DataFrame:
-    """One request per group with members, made by its earliest joiner (NULL times last)."""
-    rows = group_members.filter(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
-    first = rows.groupBy("group_id").agg(
-        F.min(F.struct(F.col("joined_at").isNull().alias("_n"), "joined_at", "user_id")).alias("_f"))
-    return first.select("group_id", F.col("_f.user_id").alias("actor_id"))
-
-
 def load_word_bank(words: DataFrame) -> DataFrame:
     """Status of each incoming word row: loaded, null_word, or duplicate_word (a smaller id has it)."""
     firsts = (words.filter(F.col("word").isNotNull()).groupBy("word")
