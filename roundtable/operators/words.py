@@ -88,36 +88,74 @@ def _kth_not_excluded(k: F.Column, excluded_sorted: F.Column) -> F.Column:
     return F.aggregate(excluded_sorted, k, lambda acc, e: F.when(e <= acc, acc + 1).otherwise(acc))
 
 
-def tiered_pick(requests: DataFrame, group_members: DataFrame, words: DataFrame, rounds: DataFrame,
-                seed: int = 42) -> DataFrame:
-    """Pick a word per request from the first non-empty tier, uniformly with ``seed``.
+def _empty_ids() -> F.Column:
+    return F.array().cast("array<bigint>")
 
-    ``requests`` has ``group_id, actor_id`` (one row per group).  Tier 1: bank words
-    never given in any group the actor belongs to; tier 2: bank words never given in
-    this group; tier 3: the whole bank.  Output adds ``tier`` and ``word_id``; both are
-    NULL-free unless the bank is empty (then ``word_id`` is NULL and ``tier`` is 3).
+
+def history_exclusions(requests: DataFrame, group_members: DataFrame, words: DataFrame, rounds: DataFrame,
+                       caller_history: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Attach to each request the bank positions its tiers must avoid.
+
+    ``_e2`` holds the positions of words given in the request's group; with
+    ``caller_history`` ``_e1`` holds those given in any group the actor belongs to (else
+    it is empty).  Returns the requests with both arrays and the bank as
+    ``word_id, position``.
     """
-    bank = bank_positions(words)
-    pos = bank.select("word_id", "position")
-    used = used_bank_words(rounds, words).join(pos, "word_id").select("group_id", F.col("position").alias("word_id"))
-    actors = requests.select(F.col("actor_id").alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
-    actor_pairs = member_pairs(group_members).join(actors, "user_id", "left_semi")
-    seen_by_actor = seen_words(actor_pairs, used, keep_words=True).select(
-        F.col("user_id").alias("actor_id"), F.array_sort("words").alias("_e1"))
-    used_by_group = used.groupBy("group_id").agg(F.array_sort(F.collect_list("word_id")).alias("_e2"))
-    n = bank_size(words)
-    empty = F.array().cast("array<bigint>")
-    df = (requests.join(seen_by_actor, "actor_id", "left").join(used_by_group, "group_id", "left")
-          .withColumn("_e1", F.coalesce("_e1", empty)).withColumn("_e2", F.coalesce("_e2", empty))
+    pos = bank_positions(words).select("word_id", "position")
+    used = (used_bank_words(rounds, words).join(pos, "word_id")
+            .select("group_id", F.col("position").alias("word_id")))
+    used_by_group = used.groupBy("group_id").agg(F.collect_list("word_id").alias("_e2"))
+    df = (requests.join(used_by_group, "group_id", "left")
+          .withColumn("_e2", F.coalesce("_e2", _empty_ids())))
+    if caller_history:
+        actors = requests.select(F.col("actor_id").alias("user_id")).filter(F.col("user_id").isNotNull()).distinct()
+        actor_pairs = member_pairs(group_members).join(actors, "user_id", "left_semi")
+        seen_by_actor = seen_words(actor_pairs, used, keep_words=True).select(
+            F.col("user_id").alias("actor_id"), F.col("words").alias("_e1"))
+        df = df.join(seen_by_actor, "actor_id", "left").withColumn("_e1", F.coalesce("_e1", _empty_ids()))
+    else:
+        df = df.withColumn("_e1", _empty_ids())
+    return df, pos
+
+
+def draw_from_tiers(df: DataFrame, pos: DataFrame, n: F.Column, seed: int, draw_key: list[str],
+                    caller_history: bool = True, keep: list[str] | None = None) -> DataFrame:
+    """Draw one word per row from its first non-empty tier.
+
+    ``df`` carries ``_e1`` and ``_e2`` (bank positions to avoid, any order, duplicates
+    allowed).  Tier 1 avoids ``_e1`` (only with ``caller_history``), tier 2 avoids
+    ``_e2``, tier 3 is the whole bank of size ``n``.  The draw is keyed by the seed and
+    ``draw_key`` columns.  Output: ``keep`` columns plus ``tier`` and ``word_id``.
+    """
+    df = (df.withColumn("_e1", F.array_sort(F.array_distinct("_e1")))
+          .withColumn("_e2", F.array_sort(F.array_distinct("_e2")))
           .withColumn("_n1", n - F.size("_e1")).withColumn("_n2", n - F.size("_e2")))
-    tier = F.when(F.col("_n1") > 0, F.lit(1)).when(F.col("_n2") > 0, F.lit(2)).otherwise(F.lit(3))
+    tier = F.when(F.col("_n2") > 0, F.lit(2)).otherwise(F.lit(3))
+    if caller_history:
+        tier = F.when(F.col("_n1") > 0, F.lit(1)).otherwise(tier)
     df = df.withColumn("tier", tier.cast("int"))
     size = F.when(F.col("tier") == 1, F.col("_n1")).when(F.col("tier") == 2, F.col("_n2")).otherwise(n)
-    excluded = F.when(F.col("tier") == 1, F.col("_e1")).when(F.col("tier") == 2, F.col("_e2")).otherwise(empty)
-    df = df.withColumn("_k", seeded_index(seed, size, "group_id", "actor_id"))
+    excluded = F.when(F.col("tier") == 1, F.col("_e1")).when(F.col("tier") == 2, F.col("_e2")).otherwise(_empty_ids())
+    df = df.withColumn("_k", seeded_index(seed, size, *draw_key))
     df = df.withColumn("_pos", _kth_not_excluded(F.col("_k"), excluded))
     picked = df.join(pos.select(F.col("word_id"), F.col("position").alias("_pos")), "_pos", "left")
-    return picked.select(*requests.columns, "tier", "word_id")
+    keep = keep if keep is not None else [c for c in df.columns if not c.startswith("_") and c != "tier"]
+    return picked.select(*keep, "tier", "word_id")
+
+
+def tiered_pick(requests: DataFrame, group_members: DataFrame, words: DataFrame, rounds: DataFrame,
+                seed: int = 42, caller_history: bool = True) -> DataFrame:
+    """Pick a word per request from the first non-empty tier, uniformly with ``seed``.
+
+    ``requests`` has ``group_id, actor_id`` (one row per group).  Tier 1: bank words
+    never given in any group the actor belongs to; tier 2: bank words never given in
+    this group; tier 3: the whole bank.  Without ``caller_history`` tier 1 is skipped.
+    Output adds ``tier`` and ``word_id``; both are NULL-free unless the bank is empty
+    (then ``word_id`` is NULL and ``tier`` is 3).
+    """
+    df, pos = history_exclusions(requests, group_members, words, rounds, caller_history)
+    return draw_from_tiers(df, pos, bank_size(words), seed, ["group_id", "actor_id"], caller_history,
+                           keep=list(requests.columns))
 
 
 def load_word_bank(words: DataFrame) -> DataFrame:
