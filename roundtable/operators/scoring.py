@@ -37,6 +37,16 @@ def counted_votes(votes: DataFrame, submissions: DataFrame, rounds: DataFrame) -
     ``is_truth`` is true only for a submission marked true; NULL counts as a fake.
     """
     first = earliest_per(votes, ["round_id", "voter_id"], "created_at", "id", ["submission_id"])
+    return score_votes(first, submissions, rounds)
+
+
+def score_votes(first: DataFrame, submissions: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Of the given votes (one per round and voter: ``round_id, voter_id, id,
+    submission_id``), those that score, with their round and the submission's author.
+
+    A vote scores when its round exists and it names a submission of that same round
+    written by someone else.
+    """
     r = rounds.select(F.col("id").alias("_rid"), "group_id", "word_id", "round_type")
     s = submissions.select(F.col("id").alias("_sid"), F.col("round_id").alias("_sround"),
                            F.col("user_id").alias("author_id"),
@@ -48,6 +58,19 @@ def counted_votes(votes: DataFrame, submissions: DataFrame, rounds: DataFrame) -
                     "group_id", "word_id", "round_type"))
 
 
+def score_rows(counted: DataFrame) -> DataFrame:
+    """Each counted vote as a score row ``group_id, user_id, fools, correct_guesses``: a
+    fooled voter credits the fake's author, a right guess credits the voter."""
+    zero = F.lit(0).cast("long")
+    fools = (counted.filter(~F.col("is_truth"))
+             .select("group_id", F.col("author_id").alias("user_id"), F.lit(1).cast("long").alias("fools"),
+                     zero.alias("correct_guesses")))
+    guesses = (counted.filter(F.col("is_truth"))
+               .select("group_id", F.col("voter_id").alias("user_id"), zero.alias("fools"),
+                       F.lit(1).cast("long").alias("correct_guesses")))
+    return fools.unionByName(guesses)
+
+
 def fool_points(counted: DataFrame) -> DataFrame:
     """Per round and author of a fake: fooled voters and points (2 each)."""
     return (counted.filter(~F.col("is_truth"))
@@ -73,15 +96,9 @@ def score_totals(counted: DataFrame, group_members: DataFrame) -> DataFrame:
     no join between the scores and the membership list.
     """
     zero = F.lit(0).cast("long")
-    fools = (counted.filter(~F.col("is_truth"))
-             .select("group_id", F.col("author_id").alias("user_id"), F.lit(1).cast("long").alias("fools"),
-                     zero.alias("correct_guesses")))
-    guesses = (counted.filter(F.col("is_truth"))
-               .select("group_id", F.col("voter_id").alias("user_id"), zero.alias("fools"),
-                       F.lit(1).cast("long").alias("correct_guesses")))
     members = (group_members.filter(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
                .select("group_id", "user_id", zero.alias("fools"), zero.alias("correct_guesses")))
-    totals = (fools.unionByName(guesses).unionByName(members)
+    totals = (score_rows(counted).unionByName(members)
               .groupBy("group_id", "user_id")
               .agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses")))
     return totals.select("group_id", "user_id",
