@@ -6,10 +6,12 @@ checked like the batch job (membership, then round), and the earliest accepted c
 each group and day is kept as that day's candidate, whatever order calls arrive in.
 
 The watermark is the latest arrival seen by earlier batches.  Once it reaches 00:00 UTC
-two days after a day, no on-time call for that day can still come, so the day is closed:
-the candidates of newly closed days are folded into the stored progress, which is
-written as a new snapshot.  Days still open stay as candidates; the current progress is
-the last snapshot with the open days folded in.
+two days after a day, no on-time call for that day should still come, so the day is
+closed: the candidates of newly closed days are folded into the stored progress, which
+is written as a new snapshot.  Days still open stay as candidates; the current progress
+is the last snapshot with the open days folded in.  Should an on-time call still arrive
+for a closed day (a feed delivered out of order), its group is folded again from all of
+its candidates, so the result never depends on arrival order.
 """
 
 from __future__ import annotations
@@ -81,10 +83,7 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
 
     calls = batch.filter(F.col("fn") == COMPLETE).select(*SCHEMAS["api_calls"].fieldNames()).persist()
     late = is_too_late()
-    if closed is not None:
-        late = late | (utc_day("ts") <= F.lit(closed))
-    dropped = (calls.filter(late)
-               .withColumn("reason", F.when(is_too_late(), F.lit("too_late")).otherwise(F.lit("day_closed"))))
+    dropped = calls.filter(late).withColumn("reason", F.lit("too_late"))
     write_batch(dropped.select(*DROPPED_SCHEMA.fieldNames()), os.path.join(out_dir, "dropped_calls"), batch_id)
 
     on_time = C.distinct_calls(calls.filter(~late), None, ("call_id", "fn", "actor_id", "group_id", "round_id",
@@ -94,28 +93,41 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
                 .select("call_id", "group_id", "round_id", "ts", F.col("status").alias("reason")),
                 os.path.join(out_dir, "rejected_calls"), batch_id)
     ok = resolved.filter(F.col("status") == "ok").withColumn("day", utc_day("ts"))
-    write_batch(_day_candidates(ok).select(*CANDIDATE_SCHEMA.fieldNames()), os.path.join(out_dir, "candidates"),
-                batch_id)
+    mine = _day_candidates(ok).select(*CANDIDATE_SCHEMA.fieldNames()).persist()
+    write_batch(mine, os.path.join(out_dir, "candidates"), batch_id)
+    reopened = None
+    if closed is not None:
+        reopened = mine.filter(F.col("day") <= F.lit(closed)).select("group_id").distinct()
+        reopened = None if reopened.isEmpty() else reopened
 
     seen = calls.agg(F.max("received_at")).collect()[0][0]
     marks = [w for w in (watermark, seen) if w is not None]
     new_watermark = max(marks) if marks else None
     progress_at = meta["progress_batch"]
+    close_through = closed
     if watermark is not None:
         close_through = watermark.date() - dt.timedelta(days=LATE_AFTER_DAYS)
-        if closed is None or close_through > closed:
-            candidates = read_batches(spark, os.path.join(out_dir, "candidates"), CANDIDATE_SCHEMA,
-                                      before=batch_id + 1)
+        if closed is not None and close_through < closed:
+            close_through = closed
+    if reopened is not None or close_through != closed:
+        candidates = read_batches(spark, os.path.join(out_dir, "candidates"), CANDIDATE_SCHEMA,
+                                  before=batch_id + 1)
+        state = _snapshot(spark, out_dir, progress_at)
+        if reopened is not None:
+            again = P.fold_progress(_day_candidates(
+                candidates.join(reopened, "group_id", "left_semi").filter(F.col("day") <= F.lit(closed))))
+            state = state.join(reopened, "group_id", "left_anti").unionByName(again.select(*state.columns))
+        if close_through != closed:
             window = F.col("day") <= F.lit(close_through)
             if closed is not None:
                 window = window & (F.col("day") > F.lit(closed))
-            days = _day_candidates(candidates.filter(window))
-            prior = _snapshot(spark, out_dir, progress_at)
-            folded = P.fold_progress(days, prior).select(*PROGRESS_SCHEMA.fieldNames())
-            folded.write.mode("overwrite").parquet(os.path.join(out_dir, "progress", f"{BATCH}={batch_id}"))
-            closed, progress_at = close_through, batch_id
+            state = P.fold_progress(_day_candidates(candidates.filter(window)), state)
+        state.select(*PROGRESS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "progress", f"{BATCH}={batch_id}"))
+        closed, progress_at = close_through, batch_id
     meta_row = spark.createDataFrame([(new_watermark, closed, progress_at)], META_SCHEMA)
     write_batch(meta_row, os.path.join(out_dir, "meta"), batch_id)
+    mine.unpersist()
     resolved.unpersist()
     calls.unpersist()
 
