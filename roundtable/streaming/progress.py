@@ -2,8 +2,10 @@
 
 A completion call is too late when it arrives at or after 00:00 UTC of the second day
 after the UTC day of its ``ts``; such calls are dropped and listed.  Every other call is
-checked like the batch job (membership, then round), and the earliest accepted call of
-each group and day is kept as that day's candidate, whatever order calls arrive in.
+checked like the batch job (membership, then round).  Calls are identified by id: the
+copy received first decides, so every call's copy is kept in a registry partitioned by
+day, and a copy delivered after a later-received one retracts it.  The earliest accepted
+call of each group and day is that day's candidate, whatever order calls arrive in.
 
 The watermark is the latest arrival seen by earlier batches.  Once it reaches 00:00 UTC
 two days after a day, no on-time call for that day should still come, so the day is
@@ -34,9 +36,12 @@ from .common import BATCH, file_stream, read_batches, start, write_batch
 
 LATE_AFTER_DAYS = 2
 
-CANDIDATE_SCHEMA = StructType([StructField("group_id", LongType()), StructField("day", DateType()),
-                               StructField("ts", TimestampType()), StructField("call_id", LongType()),
-                               StructField("round_id", LongType()), StructField("round_type", StringType())])
+REGISTRY_SCHEMA = StructType([StructField("call_id", LongType()), StructField("received_at", TimestampType()),
+                              StructField("group_id", LongType()), StructField("ts", TimestampType()),
+                              StructField("round_id", LongType()), StructField("round_type", StringType()),
+                              StructField("status", StringType())])
+DAY_PARTITION = StructType([StructField("day", DateType())])
+RETRACTED_SCHEMA = StructType([StructField("call_id", LongType()), StructField("written_in", LongType())])
 PROGRESS_SCHEMA = StructType([StructField("group_id", LongType()), StructField("words_completed", IntegerType()),
                               StructField("cycle_count", IntegerType()), StructField("review_due", BooleanType()),
                               StructField("current_streak", IntegerType()),
@@ -75,32 +80,56 @@ def _day_candidates(frame: DataFrame) -> DataFrame:
             .select("group_id", "day", "_c.ts", "_c.call_id", "_c.round_id", "_c.round_type"))
 
 
+def _registry(spark: SparkSession, out_dir: str, before: int) -> DataFrame:
+    """Call copies registered by batches before ``before`` and not retracted since."""
+    rows = read_batches(spark, os.path.join(out_dir, "registry"), REGISTRY_SCHEMA, before=before,
+                        partition_schema=DAY_PARTITION)
+    gone = read_batches(spark, os.path.join(out_dir, "retracted"), RETRACTED_SCHEMA, before=before)
+    return rows.join(gone.select("call_id", F.col("written_in").alias(BATCH)), ["call_id", BATCH], "left_anti")
+
+
+def _counted(registry: DataFrame) -> DataFrame:
+    return registry.filter(F.col("status") == "ok")
+
+
 def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_members: DataFrame,
                    out_dir: str) -> None:
     spark = batch.sparkSession
     meta = _last_meta(spark, out_dir, batch_id)
     watermark, closed = meta["watermark"], meta["closed_through"]
 
-    calls = batch.filter(F.col("fn") == COMPLETE).select(*SCHEMAS["api_calls"].fieldNames()).persist()
+    cols = ("call_id", "fn", "actor_id", "group_id", "round_id", "ts", "received_at")
+    firsts = C.distinct_calls(batch.filter(F.col("fn") == COMPLETE), None, cols)
+    earlier = _registry(spark, out_dir, batch_id).select(
+        "call_id", F.col("received_at").alias("_seen_at"), F.col(BATCH).alias("_seen_in"),
+        F.col("group_id").alias("_old_group"), F.col("day").alias("_old_day"), F.col("status").alias("_old_status"))
+    compared = (firsts.join(earlier, "call_id", "left")
+                .filter(F.col("_seen_at").isNull() | (F.col("received_at") < F.col("_seen_at"))).persist())
+    write_batch(compared.filter(F.col("_seen_in").isNotNull())
+                .select("call_id", F.col("_seen_in").alias("written_in")),
+                os.path.join(out_dir, "retracted"), batch_id)
     late = is_too_late()
-    dropped = calls.filter(late).withColumn("reason", F.lit("too_late"))
-    write_batch(dropped.select(*DROPPED_SCHEMA.fieldNames()), os.path.join(out_dir, "dropped_calls"), batch_id)
-
-    on_time = C.distinct_calls(calls.filter(~late), None, ("call_id", "fn", "actor_id", "group_id", "round_id",
-                                                           "ts", "received_at"))
-    resolved = C.resolve_rounds(on_time, group_members, rounds).persist()
-    write_batch(resolved.filter(F.col("status") != "ok")
+    write_batch(compared.filter(late).withColumn("reason", F.lit("too_late")).select(*DROPPED_SCHEMA.fieldNames()),
+                os.path.join(out_dir, "dropped_calls"), batch_id)
+    resolved = C.resolve_rounds(compared.filter(~late).select(*cols), group_members, rounds)
+    decided = (resolved.select("call_id", "status", "round_type")
+               .join(compared.select("call_id", "received_at", "group_id", "ts", "round_id"), "call_id", "right")
+               .withColumn("status", F.coalesce("status", F.lit("too_late")))
+               .withColumn("day", utc_day("ts")).persist())
+    write_batch(decided.select(*REGISTRY_SCHEMA.fieldNames(), "day"), os.path.join(out_dir, "registry"), batch_id,
+                ["day"])
+    write_batch(decided.filter(~F.col("status").isin("ok", "too_late"))
                 .select("call_id", "group_id", "round_id", "ts", F.col("status").alias("reason")),
                 os.path.join(out_dir, "rejected_calls"), batch_id)
-    ok = resolved.filter(F.col("status") == "ok").withColumn("day", utc_day("ts"))
-    mine = _day_candidates(ok).select(*CANDIDATE_SCHEMA.fieldNames()).persist()
-    write_batch(mine, os.path.join(out_dir, "candidates"), batch_id)
     reopened = None
     if closed is not None:
-        reopened = mine.filter(F.col("day") <= F.lit(closed)).select("group_id").distinct()
+        touched = (decided.filter((F.col("status") == "ok") & (F.col("day") <= F.lit(closed))).select("group_id")
+                   .unionByName(compared.filter((F.col("_old_status") == "ok") & (F.col("_old_day") <= F.lit(closed)))
+                                .select(F.col("_old_group").alias("group_id"))))
+        reopened = touched.distinct()
         reopened = None if reopened.isEmpty() else reopened
 
-    seen = calls.agg(F.max("received_at")).collect()[0][0]
+    seen = compared.agg(F.max("received_at")).collect()[0][0]
     marks = [w for w in (watermark, seen) if w is not None]
     new_watermark = max(marks) if marks else None
     progress_at = meta["progress_batch"]
@@ -110,26 +139,24 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
         if closed is not None and close_through < closed:
             close_through = closed
     if reopened is not None or close_through != closed:
-        candidates = read_batches(spark, os.path.join(out_dir, "candidates"), CANDIDATE_SCHEMA,
-                                  before=batch_id + 1)
+        counted = _counted(_registry(spark, out_dir, batch_id + 1))
         state = _snapshot(spark, out_dir, progress_at)
         if reopened is not None:
             again = P.fold_progress(_day_candidates(
-                candidates.join(reopened, "group_id", "left_semi").filter(F.col("day") <= F.lit(closed))))
+                counted.filter(F.col("day") <= F.lit(closed)).join(reopened, "group_id", "left_semi")))
             state = state.join(reopened, "group_id", "left_anti").unionByName(again.select(*state.columns))
         if close_through != closed:
             window = F.col("day") <= F.lit(close_through)
             if closed is not None:
                 window = window & (F.col("day") > F.lit(closed))
-            state = P.fold_progress(_day_candidates(candidates.filter(window)), state)
+            state = P.fold_progress(_day_candidates(counted.filter(window)), state)
         state.select(*PROGRESS_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
             os.path.join(out_dir, "progress", f"{BATCH}={batch_id}"))
         closed, progress_at = close_through, batch_id
     meta_row = spark.createDataFrame([(new_watermark, closed, progress_at)], META_SCHEMA)
     write_batch(meta_row, os.path.join(out_dir, "meta"), batch_id)
-    mine.unpersist()
-    resolved.unpersist()
-    calls.unpersist()
+    decided.unpersist()
+    compared.unpersist()
 
 
 def start_progress_stream(spark: SparkSession, source_dir: str, rounds: DataFrame, group_members: DataFrame,
@@ -145,10 +172,10 @@ def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current progress: the last closed-day snapshot with the still open days folded in."""
     meta = _last_meta(spark, out_dir, 1 << 62)
     prior = _snapshot(spark, out_dir, meta["progress_batch"])
-    candidates = read_batches(spark, os.path.join(out_dir, "candidates"), CANDIDATE_SCHEMA)
+    counted = _counted(_registry(spark, out_dir, 1 << 62))
     if meta["closed_through"] is not None:
-        candidates = candidates.filter(F.col("day") > F.lit(meta["closed_through"]))
-    folded = P.fold_progress(_day_candidates(candidates), prior)
+        counted = counted.filter(F.col("day") > F.lit(meta["closed_through"]))
+    folded = P.fold_progress(_day_candidates(counted), prior)
     return folded.select(*PROGRESS_SCHEMA.fieldNames())
 
 
