@@ -2,10 +2,13 @@
 
 A completion call is too late when it arrives at or after 00:00 UTC of the second day
 after the UTC day of its ``ts``; such calls are dropped and listed.  Every other call is
-checked like the batch job (membership, then round).  Calls are identified by id: the
-copy received first decides, so every call's copy is kept in a registry partitioned by
-day, and a copy delivered after a later-received one retracts it.  The earliest accepted
-call of each group and day is that day's candidate, whatever order calls arrive in.
+checked like the batch job (membership, then round).  Calls are identified by id and the
+copy received first decides; Spark's state store keeps that copy per call id, so a
+micro-batch handles only the calls it touched.  Decided calls go to a registry
+partitioned by day; when a copy delivered late turns out to be received earlier than the
+registered one, it is registered again and the old entry is marked superseded.  The
+earliest accepted call of each group and day is that day's candidate, whatever order
+calls arrive in.
 
 The watermark is the latest arrival seen by earlier batches.  Once it reaches 00:00 UTC
 two days after a day, no on-time call for that day should still come, so the day is
@@ -32,7 +35,7 @@ from ..functions.columns import utc_midnight
 from ..operators import calls as C
 from ..operators import progress as P
 from ..sources.schemas import COMPLETE, SCHEMAS
-from .common import BATCH, file_stream, read_batches, start, write_batch
+from .common import BATCH, changed_copies, file_stream, first_copies, read_batches, start, write_batch
 
 LATE_AFTER_DAYS = 2
 
@@ -41,7 +44,8 @@ REGISTRY_SCHEMA = StructType([StructField("call_id", LongType()), StructField("r
                               StructField("round_id", LongType()), StructField("round_type", StringType()),
                               StructField("status", StringType())])
 DAY_PARTITION = StructType([StructField("day", DateType())])
-RETRACTED_SCHEMA = StructType([StructField("call_id", LongType()), StructField("written_in", LongType())])
+SUPERSEDED_SCHEMA = StructType([StructField("call_id", LongType())])
+CALL_ORDER = ["received_at", "fn", "actor_id", "group_id", "round_id", "ts"]
 PROGRESS_SCHEMA = StructType([StructField("group_id", LongType()), StructField("words_completed", IntegerType()),
                               StructField("cycle_count", IntegerType()), StructField("review_due", BooleanType()),
                               StructField("current_streak", IntegerType()),
@@ -80,40 +84,44 @@ def _day_candidates(frame: DataFrame) -> DataFrame:
             .select("group_id", "day", "_c.ts", "_c.call_id", "_c.round_id", "_c.round_type"))
 
 
+def _current(registry: DataFrame, superseded: DataFrame) -> DataFrame:
+    """Registry rows not superseded by a later batch."""
+    last = superseded.groupBy("call_id").agg(F.max(BATCH).alias("_sup"))
+    return (registry.join(last, "call_id", "left")
+            .filter(F.col("_sup").isNull() | (F.col(BATCH) >= F.col("_sup"))).drop("_sup"))
+
+
 def _registry(spark: SparkSession, out_dir: str, before: int) -> DataFrame:
-    """Call copies registered by batches before ``before`` and not retracted since."""
+    """Registered calls of batches before ``before``, without superseded entries."""
     rows = read_batches(spark, os.path.join(out_dir, "registry"), REGISTRY_SCHEMA, before=before,
                         partition_schema=DAY_PARTITION)
-    gone = read_batches(spark, os.path.join(out_dir, "retracted"), RETRACTED_SCHEMA, before=before)
-    return rows.join(gone.select("call_id", F.col("written_in").alias(BATCH)), ["call_id", BATCH], "left_anti")
+    return _current(rows, read_batches(spark, os.path.join(out_dir, "superseded"), SUPERSEDED_SCHEMA,
+                                       before=before))
 
 
 def _counted(registry: DataFrame) -> DataFrame:
     return registry.filter(F.col("status") == "ok")
 
 
+def first_completion_copies(stream: DataFrame) -> DataFrame:
+    """The copy of every completion call received first, kept in the state store."""
+    return first_copies(stream.filter(F.col("fn") == COMPLETE), ["call_id"], CALL_ORDER, [])
+
+
 def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_members: DataFrame,
                    out_dir: str) -> None:
     spark = batch.sparkSession
     meta = _last_meta(spark, out_dir, batch_id)
     watermark, closed = meta["watermark"], meta["closed_through"]
 
-    cols = ("call_id", "fn", "actor_id", "group_id", "round_id", "ts", "received_at")
-    firsts = C.distinct_calls(batch.filter(F.col("fn") == COMPLETE), None, cols)
-    earlier = _registry(spark, out_dir, batch_id).select(
-        "call_id", F.col("received_at").alias("_seen_at"), F.col(BATCH).alias("_seen_in"),
-        F.col("group_id").alias("_old_group"), F.col("day").alias("_old_day"), F.col("status").alias("_old_status"))
-    compared = (firsts.join(earlier, "call_id", "left")
-                .filter(F.col("_seen_at").isNull() | (F.col("received_at") < F.col("_seen_at"))).persist())
-    write_batch(compared.filter(F.col("_seen_in").isNotNull())
-                .select("call_id", F.col("_seen_in").alias("written_in")),
-                os.path.join(out_dir, "retracted"), batch_id)
+    cols = ["call_id", *CALL_ORDER]
+    changed = changed_copies(batch, ["call_id"], CALL_ORDER).persist()
     late = is_too_late()
-    write_batch(compared.filter(late).withColumn("reason", F.lit("too_late")).select(*DROPPED_SCHEMA.fieldNames()),
+    write_batch(changed.filter(late).withColumn("reason", F.lit("too_late")).select(*DROPPED_SCHEMA.fieldNames()),
                 os.path.join(out_dir, "dropped_calls"), batch_id)
-    resolved = C.resolve_rounds(compared.filter(~late).select(*cols), group_members, rounds)
+    resolved = C.resolve_rounds(changed.filter(~late).select(*cols), group_members, rounds)
     decided = (resolved.select("call_id", "status", "round_type")
-               .join(compared.select("call_id", "received_at", "group_id", "ts", "round_id"), "call_id", "right")
+               .join(changed.select("call_id", "received_at", "group_id", "ts", "round_id"), "call_id", "right")
                .withColumn("status", F.coalesce("status", F.lit("too_late")))
                .withColumn("day", utc_day("ts")).persist())
     write_batch(decided.select(*REGISTRY_SCHEMA.fieldNames(), "day"), os.path.join(out_dir, "registry"), batch_id,
@@ -121,15 +129,21 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
     write_batch(decided.filter(~F.col("status").isin("ok", "too_late"))
                 .select("call_id", "group_id", "round_id", "ts", F.col("status").alias("reason")),
                 os.path.join(out_dir, "rejected_calls"), batch_id)
+    replaced = changed.filter(F.col("_replaces")).select("call_id")
+    write_batch(replaced, os.path.join(out_dir, "superseded"), batch_id)
+
     reopened = None
     if closed is not None:
-        touched = (decided.filter((F.col("status") == "ok") & (F.col("day") <= F.lit(closed))).select("group_id")
-                   .unionByName(compared.filter((F.col("_old_status") == "ok") & (F.col("_old_day") <= F.lit(closed)))
-                                .select(F.col("_old_group").alias("group_id"))))
+        touched = decided.filter((F.col("status") == "ok") & (F.col("day") <= F.lit(closed))).select("group_id")
+        if not replaced.isEmpty():
+            # Rare: the entries this batch supersedes, found by id in the registry.
+            old = (_registry(spark, out_dir, batch_id).join(replaced, "call_id", "left_semi")
+                   .filter((F.col("status") == "ok") & (F.col("day") <= F.lit(closed))).select("group_id"))
+            touched = touched.unionByName(old)
         reopened = touched.distinct()
         reopened = None if reopened.isEmpty() else reopened
 
-    seen = compared.agg(F.max("received_at")).collect()[0][0]
+    seen = changed.agg(F.max("received_at")).collect()[0][0]
     marks = [w for w in (watermark, seen) if w is not None]
     new_watermark = max(marks) if marks else None
     progress_at = meta["progress_batch"]
@@ -139,7 +153,11 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
         if closed is not None and close_through < closed:
             close_through = closed
     if reopened is not None or close_through != closed:
-        counted = _counted(_registry(spark, out_dir, batch_id + 1))
+        registry = read_batches(spark, os.path.join(out_dir, "registry"), REGISTRY_SCHEMA, before=batch_id + 1,
+                                partition_schema=DAY_PARTITION).filter(F.col("day") <= F.lit(close_through))
+        superseded = read_batches(spark, os.path.join(out_dir, "superseded"), SUPERSEDED_SCHEMA,
+                                  before=batch_id + 1)
+        counted = _counted(_current(registry, superseded))
         state = _snapshot(spark, out_dir, progress_at)
         if reopened is not None:
             again = P.fold_progress(_day_candidates(
@@ -156,7 +174,7 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
     meta_row = spark.createDataFrame([(new_watermark, closed, progress_at)], META_SCHEMA)
     write_batch(meta_row, os.path.join(out_dir, "meta"), batch_id)
     decided.unpersist()
-    compared.unpersist()
+    changed.unpersist()
 
 
 def start_progress_stream(spark: SparkSession, source_dir: str, rounds: DataFrame, group_members: DataFrame,
@@ -164,8 +182,9 @@ def start_progress_stream(spark: SparkSession, source_dir: str, rounds: DataFram
                           max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep group progress current from call-log files landing in ``source_dir``."""
     stream = file_stream(spark, source_dir, SCHEMAS["api_calls"], max_files_per_trigger)
-    return start(stream, lambda df, bid: progress_batch(df, bid, rounds, group_members, out_dir), checkpoint_dir,
-                 "stream_progress", trigger)
+    return start(first_completion_copies(stream),
+                 lambda df, bid: progress_batch(df, bid, rounds, group_members, out_dir), checkpoint_dir,
+                 "stream_progress", trigger, output_mode="update")
 
 
 def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:

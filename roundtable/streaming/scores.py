@@ -1,14 +1,16 @@
 """Streaming score totals from the vote feed.
 
 A voter's vote in a round is their earliest one (``created_at``, NULLs last, then id),
-whatever order votes arrive in.  Each batch finds, for the (round, voter) pairs it holds,
-the vote counted so far and the batch's own earliest vote; when the batch's vote is
-earlier it replaces the counted one.  Replacements are recorded in two tables:
+whatever order votes arrive in.  Spark's state store keeps the earliest vote per (round,
+voter) pair, so a micro-batch sees only the pairs it touched and whether their counted
+vote is new, replaced by an earlier one, or unchanged.  Changes are recorded in two
+tables:
 
-* ``winners`` -- append-only, one row per replacement; the counted vote of a pair is
-  its earliest row;
+* ``winners`` -- append-only, the counted vote of every pair whose vote changed; a
+  pair's counted vote is its row from the latest batch;
 * ``ledger``  -- signed score changes per (group, user): the new vote's points added, the
-  replaced vote's points taken back.
+  replaced vote's points taken back (the replaced vote is looked up only for pairs that
+  had one, which is rare).
 
 Current totals are the ledger summed per (group, user), plus a zero row for every
 member without points, which is exactly what the batch score totals report.
@@ -18,14 +20,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from ..operators.scoring import FOOL_POINTS, GUESS_POINTS, earliest_per, score_rows, score_votes
+from ..operators.scoring import FOOL_POINTS, GUESS_POINTS, score_rows, score_votes
 from ..sources.schemas import SCHEMAS
-from .common import file_stream, read_batches, start, write_batch
+from .common import BATCH, changed_copies, file_stream, first_copies, read_batches, start, write_batch
 
 PAIR = ["round_id", "voter_id"]
 WINNER_SCHEMA = StructType([StructField("round_id", LongType()), StructField("voter_id", LongType()),
@@ -35,8 +37,11 @@ LEDGER_SCHEMA = StructType([StructField("group_id", LongType()), StructField("us
                             StructField("fools", LongType()), StructField("correct_guesses", LongType())])
 
 
-def _earliest(votes: DataFrame) -> DataFrame:
-    return earliest_per(votes, PAIR, "created_at", "id", ["submission_id"]).select(*WINNER_SCHEMA.fieldNames())
+def first_votes(stream: DataFrame) -> DataFrame:
+    """The earliest vote per (round, voter) pair (NULL times last, then id), kept in the state store."""
+    votes = stream.filter(F.col("round_id").isNotNull() & F.col("voter_id").isNotNull())
+    order = [F.col("created_at").isNull().alias("_no_time"), "created_at", "id"]
+    return first_copies(votes, PAIR, order, ["submission_id"])
 
 
 def _signed(votes: DataFrame, submissions: DataFrame, rounds: DataFrame, sign: int) -> DataFrame:
@@ -47,22 +52,22 @@ def _signed(votes: DataFrame, submissions: DataFrame, rounds: DataFrame, sign: i
 
 def score_batch(batch: DataFrame, batch_id: int, submissions: DataFrame, rounds: DataFrame, out_dir: str) -> None:
     spark = batch.sparkSession
-    mine = _earliest(batch.filter(F.col("round_id").isNotNull() & F.col("voter_id").isNotNull())).persist()
-    earlier = read_batches(spark, os.path.join(out_dir, "winners"), WINNER_SCHEMA, before=batch_id)
-    before = _earliest(earlier.join(mine.select(*PAIR), PAIR, "left_semi").select(*WINNER_SCHEMA.fieldNames()))
-    best = _earliest(before.unionByName(mine))
-    replaced = best.join(before.select(*PAIR, F.col("id").alias("_old")), PAIR, "left").filter(
-        F.col("_old").isNull() | (F.col("_old") != F.col("id"))).select(*WINNER_SCHEMA.fieldNames()).persist()
-    write_batch(replaced, os.path.join(out_dir, "winners"), batch_id)
-    taken_back = before.join(replaced.select(*PAIR), PAIR, "left_semi")
-    ledger = (_signed(replaced, submissions, rounds, 1)
-              .unionByName(_signed(taken_back, submissions, rounds, -1))
-              .groupBy("group_id", "user_id")
+    changed = changed_copies(batch, PAIR, ["created_at", "id", "submission_id"]).persist()
+    write_batch(changed.select(*WINNER_SCHEMA.fieldNames()), os.path.join(out_dir, "winners"), batch_id)
+    ledger = _signed(changed, submissions, rounds, 1)
+    replaced = changed.filter(F.col("_replaces")).select(*PAIR)
+    if not replaced.isEmpty():
+        earlier = (read_batches(spark, os.path.join(out_dir, "winners"), WINNER_SCHEMA, before=batch_id)
+                   .join(replaced, PAIR, "left_semi"))
+        last = Window.partitionBy(*PAIR)
+        previous = (earlier.withColumn("_last", F.max(BATCH).over(last)).filter(F.col(BATCH) == F.col("_last"))
+                    .select(*WINNER_SCHEMA.fieldNames()))
+        ledger = ledger.unionByName(_signed(previous, submissions, rounds, -1))
+    ledger = (ledger.groupBy("group_id", "user_id")
               .agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses"))
               .filter((F.col("fools") != 0) | (F.col("correct_guesses") != 0)))
     write_batch(ledger, os.path.join(out_dir, "ledger"), batch_id)
-    replaced.unpersist()
-    mine.unpersist()
+    changed.unpersist()
 
 
 def start_score_stream(spark: SparkSession, source_dir: str, submissions: DataFrame, rounds: DataFrame,
@@ -70,8 +75,8 @@ def start_score_stream(spark: SparkSession, source_dir: str, submissions: DataFr
                        max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Keep score totals current from vote files landing in ``source_dir``."""
     stream = file_stream(spark, source_dir, SCHEMAS["votes"], max_files_per_trigger)
-    return start(stream, lambda df, bid: score_batch(df, bid, submissions, rounds, out_dir), checkpoint_dir,
-                 "stream_score_totals", trigger)
+    return start(first_votes(stream), lambda df, bid: score_batch(df, bid, submissions, rounds, out_dir),
+                 checkpoint_dir, "stream_score_totals", trigger, output_mode="update")
 
 
 def read_score_totals(spark: SparkSession, out_dir: str, group_members: DataFrame) -> DataFrame:

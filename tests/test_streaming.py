@@ -65,7 +65,8 @@ def test_call_stream_keeps_first_arrival_across_restarts(spark):
 
 def test_replayed_call_batch_writes_the_same(spark):
     out = tempfile.mkdtemp(prefix="replay-")
-    batch = spark.createDataFrame([_call(9, "leave_group", 3, 4, None, _h(0), _h(0))], SCHEMAS["api_calls"])
+    raw = spark.createDataFrame([_call(9, "leave_group", 3, 4, None, _h(0), _h(0))], SCHEMAS["api_calls"])
+    batch = S_calls.first_call_copies(raw).persist()
     S_calls.ingest_batch(batch, 0, out)
     S_calls.ingest_batch(batch, 0, out)
     assert [r.call_id for r in S_calls.read_clean_calls(spark, out).collect()] == [9]
