@@ -59,16 +59,15 @@ def score_votes(first: DataFrame, submissions: DataFrame, rounds: DataFrame) ->
 
 
 def score_rows(counted: DataFrame) -> DataFrame:
-    """Each counted vote as a score row ``group_id, user_id, fools, correct_guesses``: a
-    fooled voter credits the fake's author, a right guess credits the voter."""
-    zero = F.lit(0).cast("long")
-    fools = (counted.filter(~F.col("is_truth"))
-             .select("group_id", F.col("author_id").alias("user_id"), F.lit(1).cast("long").alias("fools"),
-                     zero.alias("correct_guesses")))
-    guesses = (counted.filter(F.col("is_truth"))
-               .select("group_id", F.col("voter_id").alias("user_id"), zero.alias("fools"),
-                       F.lit(1).cast("long").alias("correct_guesses")))
-    return fools.unionByName(guesses)
+    """Each counted vote as one score row ``group_id, user_id, fools, correct_guesses``: a
+    fooled voter credits the fake's author, a right guess credits the voter.  One
+    projection, so the votes are read and deduplicated once."""
+    truth = F.col("is_truth")
+    return counted.select(
+        "group_id",
+        F.when(truth, F.col("voter_id")).otherwise(F.col("author_id")).alias("user_id"),
+        F.when(truth, F.lit(0)).otherwise(F.lit(1)).cast("long").alias("fools"),
+        F.when(truth, F.lit(1)).otherwise(F.lit(0)).cast("long").alias("correct_guesses"))
 
 
 def fool_points(counted: DataFrame) -> DataFrame:
@@ -92,8 +91,8 @@ def who_fooled_whom(counted: DataFrame) -> DataFrame:
 def score_totals(counted: DataFrame, group_members: DataFrame) -> DataFrame:
     """Per (group, user): fools, correct guesses and total points; members without points get zeros.
 
-    One union of three narrow inputs followed by a single partially aggregated group-by:
-    no join between the scores and the membership list.
+    One union of the score rows and the membership list followed by a single partially
+    aggregated group-by: no join between the scores and the membership list.
     """
     zero = F.lit(0).cast("long")
     members = (group_members.filter(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
@@ -212,9 +211,19 @@ def player_career_stats(group_members: DataFrame, submissions: DataFrame, votes:
         part(group_members.filter(F.col("user_id").isNotNull()), "user_id"),
         part(submissions.filter(F.col("user_id").isNotNull()), "user_id", definitions=one),
         part(votes.filter(F.col("voter_id").isNotNull()), "voter_id"),
-        part(counted, "voter_id", votes_counted=one, correct_guesses=F.col("is_truth").cast("long")),
-        part(counted.filter(~F.col("is_truth")), "author_id", fooled_others=one),
     ]
+    # Each counted vote credits its voter and, when it fell for a fake, the fake's author:
+    # one pass over the counted votes instead of one per credited role.
+    fake = ~F.col("is_truth")
+    credits = F.explode(F.array(
+        F.struct(F.col("voter_id").alias("user_id"), zero.alias("memberships"), zero.alias("definitions"),
+                 one.alias("votes_counted"), zero.alias("fooled_others"),
+                 F.col("is_truth").cast("long").alias("correct_guesses")),
+        F.struct(F.when(fake, F.col("author_id")).alias("user_id"), zero.alias("memberships"),
+                 zero.alias("definitions"), zero.alias("votes_counted"), one.alias("fooled_others"),
+                 zero.alias("correct_guesses"))))
+    parts.append(counted.select(credits.alias("_c")).select("_c.user_id", *[f"_c.{c}" for c in cols])
+                 .filter(F.col("user_id").isNotNull()))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

@@ -45,9 +45,10 @@ def _answer_day(spark: SparkSession, data_dir: str, out: str, as_of: dt.date | s
 
     answers, new_rows = CH.daily_challenges(requests, t.rounds, t.group_members, t.words, progress, as_of, seed,
                                             caller_history)
-    new_rounds, inserted = T.append_with_defaults(t.rounds, new_rows, "rounds", today=as_of)
-    inserted = write(inserted, out, "inserted_rounds")
-    write(new_rounds, out, "rounds")
+    _, inserted = T.append_with_defaults(t.rounds, new_rows, "rounds", today=as_of)
+    # Only the day's new rounds are written, partitioned by game day, so extending the
+    # rounds table is an append of one partition rather than a copy of the whole table.
+    inserted = write(inserted, out, "inserted_rounds", partition_by=["round_date"])
 
     opened = CH.open_progress(progress, requests, as_of)
     write(opened.filter(F.col("change").isNotNull()), out, "progress_changes")
@@ -65,9 +66,9 @@ def daily_challenges(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Answer every group that opens the game on ``as_of`` with its round for the day.
 
     New words avoid the caller's history in all their groups, including words picked
-    earlier the same day.  Writes the answers, the inserted rounds, the new rounds and
-    progress snapshots, the progress rows the day changed, and calls refused as coming
-    from non-members.
+    earlier the same day.  Writes the answers, the inserted rounds (partitioned by game
+    day, to be appended to the rounds table), the new progress snapshot, the progress rows
+    the day changed, and calls refused as coming from non-members.
     """
     out = output_dir(spark, "daily_challenges", out_dir)
     return _answer_day(spark, data_dir, out, as_of, seed, caller_history=True)
