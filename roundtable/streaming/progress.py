@@ -115,35 +115,35 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
     watermark, closed = meta["watermark"], meta["closed_through"]
 
     cols = ["call_id", *CALL_ORDER]
-    changed = changed_copies(batch, ["call_id"], CALL_ORDER).persist()
+    changed = changed_copies(batch, ["call_id"], CALL_ORDER)
     late = is_too_late()
-    write_batch(changed.filter(late).withColumn("reason", F.lit("too_late")).select(*DROPPED_SCHEMA.fieldNames()),
-                os.path.join(out_dir, "dropped_calls"), batch_id)
     resolved = C.resolve_rounds(changed.filter(~late).select(*cols), group_members, rounds)
     decided = (resolved.select("call_id", "status", "round_type")
-               .join(changed.select("call_id", "received_at", "group_id", "ts", "round_id"), "call_id", "right")
+               .join(changed.select("call_id", "received_at", "group_id", "ts", "round_id", "_replaces"), "call_id",
+                     "right")
                .withColumn("status", F.coalesce("status", F.lit("too_late")))
                .withColumn("day", utc_day("ts")).persist())
+    # The registry carries every decided call with its status: too-late and rejected
+    # calls are read from it, so a batch writes one table.
     write_batch(decided.select(*REGISTRY_SCHEMA.fieldNames(), "day"), os.path.join(out_dir, "registry"), batch_id,
                 ["day"])
-    write_batch(decided.filter(~F.col("status").isin("ok", "too_late"))
-                .select("call_id", "group_id", "round_id", "ts", F.col("status").alias("reason")),
-                os.path.join(out_dir, "rejected_calls"), batch_id)
-    replaced = changed.filter(F.col("_replaces")).select("call_id")
-    write_batch(replaced, os.path.join(out_dir, "superseded"), batch_id)
+    reopens = (F.col("status") == "ok") & (F.col("day") <= F.lit(closed)) if closed is not None else F.lit(False)
+    seen, any_replaced, any_reopened = decided.agg(
+        F.max("received_at"), F.max(F.col("_replaces").cast("int")), F.max(reopens.cast("int"))).collect()[0]
+    replaced = decided.filter(F.col("_replaces")).select("call_id")
+    if any_replaced:
+        write_batch(replaced, os.path.join(out_dir, "superseded"), batch_id)
 
     reopened = None
-    if closed is not None:
-        touched = decided.filter((F.col("status") == "ok") & (F.col("day") <= F.lit(closed))).select("group_id")
-        if not replaced.isEmpty():
+    if closed is not None and (any_reopened or any_replaced):
+        touched = decided.filter(reopens).select("group_id")
+        if any_replaced:
             # Rare: the entries this batch supersedes, found by id in the registry.
             old = (_registry(spark, out_dir, batch_id).join(replaced, "call_id", "left_semi")
                    .filter((F.col("status") == "ok") & (F.col("day") <= F.lit(closed))).select("group_id"))
             touched = touched.unionByName(old)
         reopened = touched.distinct()
-        reopened = None if reopened.isEmpty() else reopened
 
-    seen = changed.agg(F.max("received_at")).collect()[0][0]
     marks = [w for w in (watermark, seen) if w is not None]
     new_watermark = max(marks) if marks else None
     progress_at = meta["progress_batch"]
@@ -174,7 +174,6 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
     meta_row = spark.createDataFrame([(new_watermark, closed, progress_at)], META_SCHEMA)
     write_batch(meta_row, os.path.join(out_dir, "meta"), batch_id)
     decided.unpersist()
-    changed.unpersist()
 
 
 def start_progress_stream(spark: SparkSession, source_dir: str, rounds: DataFrame, group_members: DataFrame,
@@ -199,4 +198,12 @@ def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_dropped_calls(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, os.path.join(out_dir, "dropped_calls"), DROPPED_SCHEMA).drop(BATCH)
+    """Completion calls dropped for arriving too late."""
+    return (_registry(spark, out_dir, 1 << 62).filter(F.col("status") == "too_late")
+            .withColumn("reason", F.col("status")).select(*DROPPED_SCHEMA.fieldNames()))
+
+
+def read_rejected_calls(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Timely completion calls refused as coming from a non-member or naming an unknown round."""
+    return (_registry(spark, out_dir, 1 << 62).filter(~F.col("status").isin("ok", "too_late"))
+            .select("call_id", "group_id", "round_id", "ts", F.col("status").alias("reason")))

@@ -143,6 +143,8 @@ def test_progress_stream_closes_days_and_drops_late_calls(spark):
     # Day 1 counts the earlier review call, so group 10 has one review and three word days.
     assert (g10.cycle_count, g10.words_completed) == (1, 3)
     assert [r.call_id for r in S_progress.read_dropped_calls(spark, out).collect()] == [6]
+    assert {r.call_id: r.reason for r in S_progress.read_rejected_calls(spark, out).collect()} == {
+        7: "not_member", 8: "round_not_found"}
 
 
 def _vote(i, rnd, voter, sub, hours):
