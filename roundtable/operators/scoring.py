@@ -194,6 +194,25 @@ def review_round_completion(rounds: DataFrame, group_members: DataFrame, reviews
     return out.withColumn("complete", (F.col("members") > 0) & (F.col("finished") == F.col("members")))
 
 
+def review_scores(rounds: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per review round: results recorded (each player's earliest), perfect results, invalid
+    results (no questions, or a score outside 0..total) and the mean accuracy of valid ones."""
+    review_rounds = (rounds.filter((F.col("round_type") == "review") & F.col("id").isNotNull())
+                     .select(F.col("id").alias("round_id"), "group_id"))
+    first = earliest_per(reviews.filter(F.col("round_id").isNotNull() & F.col("user_id").isNotNull()),
+                         ["round_id", "user_id"], "completed_at", "id", ["score", "total"])
+    valid = (F.col("total") > 0) & (F.col("score") >= 0) & (F.col("score") <= F.col("total"))
+    per_round = first.groupBy("round_id").agg(
+        F.count(F.lit(1)).alias("results"),
+        F.count_if(valid & (F.col("score") == F.col("total"))).alias("perfect"),
+        F.count_if(~valid).alias("invalid"),
+        F.avg(F.when(valid, F.col("score") / F.col("total"))).alias("mean_accuracy"))
+    zero = F.lit(0).cast("long")
+    return review_rounds.join(per_round, "round_id", "left").select(
+        "round_id", "group_id", *[F.coalesce(c, zero).alias(c) for c in ("results", "perfect", "invalid")],
+        "mean_accuracy")
+
+
 def player_career_stats(group_members: DataFrame, submissions: DataFrame, votes: DataFrame,
                         counted: DataFrame) -> DataFrame:
     """Per player across all groups: groups joined, definitions, counted votes, fooled players, correct guesses."""

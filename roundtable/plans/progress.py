@@ -29,7 +29,7 @@ def _completion_calls(t: Tables) -> DataFrame:
                                                       "received_at"))
 
 
-def _resolved(t: Tables) -> DataFrame:
+def resolved_completion_calls(t: Tables) -> DataFrame:
     return C.resolve_rounds(_completion_calls(t), t.group_members, t.rounds)
 
 
@@ -58,39 +58,40 @@ def check_ownership(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resolve_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Completion calls with the round they name and a status: ok, not_member or round_not_found."""
-    return _resolved(Tables(spark, data_dir)).select("call_id", "group_id", "round_id", "status", "round_type")
+    calls = resolved_completion_calls(Tables(spark, data_dir))
+    return calls.select("call_id", "group_id", "round_id", "status", "round_type")
 
 
 def first_completion_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one completion call that counts per group and UTC day."""
-    return P.first_completion_per_day(_resolved(Tables(spark, data_dir)))
+    return P.first_completion_per_day(resolved_completion_calls(Tables(spark, data_dir)))
 
 
 def streak_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running daily streak of every group on each day it completed a challenge."""
-    return P.streak_history(P.first_completion_per_day(_resolved(Tables(spark, data_dir))))
+    return P.streak_history(P.first_completion_per_day(resolved_completion_calls(Tables(spark, data_dir))))
 
 
 def review_due_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word count, review count and due flag of every group after each counted day."""
-    return P.review_due_history(P.first_completion_per_day(_resolved(Tables(spark, data_dir))))
+    return P.review_due_history(P.first_completion_per_day(resolved_completion_calls(Tables(spark, data_dir))))
 
 
 def cycle_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counted word rounds and reviews per group."""
-    return P.cycle_counters(P.first_completion_per_day(_resolved(Tables(spark, data_dir))))
+    return P.cycle_counters(P.first_completion_per_day(resolved_completion_calls(Tables(spark, data_dir))))
 
 
 def streak_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current streak, longest streak and last active day per group."""
-    days = P.first_completion_per_day(_resolved(Tables(spark, data_dir)))
+    days = P.first_completion_per_day(resolved_completion_calls(Tables(spark, data_dir)))
     return P.streak_summary(P.streak_history(days))
 
 
 def _fold_calls(spark: SparkSession, t: Tables, prior: DataFrame | None, out: str) -> DataFrame:
     """Resolve completion calls, fold the counted days into ``prior``, and write the new
     progress snapshot together with every call that did not count and why."""
-    resolved = _resolved(t).persist(StorageLevel.MEMORY_AND_DISK)
+    resolved = resolved_completion_calls(t).persist(StorageLevel.MEMORY_AND_DISK)
     days = P.first_completion_per_day(resolved)
     write(resolved.filter(F.col("status") != "ok")
           .select("call_id", "group_id", "round_id", "ts", F.col("status").alias("reason")),
