@@ -118,3 +118,30 @@ def redeem_invites(calls: DataFrame, groups: DataFrame, group_members: DataFrame
               .when(member_first | (F.col("_first_call") != F.col("call_id")), F.lit("already_member"))
               .otherwise(F.lit("accepted")))
     return df.select("call_id", "group_id", status.alias("status"), F.col("target_user_id").alias("user_id"), "ts")
+
+
+def invite_funnel(decisions: DataFrame, groups: DataFrame, rounds: DataFrame, submissions: DataFrame) -> DataFrame:
+    """Per group: join calls resolved to it, accepted joins, and accepted joiners who went on
+    to write a definition in one of its rounds at or after joining.
+
+    ``decisions`` is the output of ``redeem_invites``.  Submissions are first reduced to
+    the latest definition time per (group, author), so a busy group meets the joins with
+    one row per author, not one per definition.
+    """
+    ids = groups.filter(F.col("id").isNotNull()).select(F.col("id").alias("group_id")).distinct()
+    per_group = (decisions.filter(F.col("group_id").isNotNull()).groupBy("group_id")
+                 .agg(F.count(F.lit(1)).alias("join_calls"), F.count_if(F.col("status") == "accepted")
+                      .alias("accepted_joins")))
+    joins = (decisions.filter(F.col("status") == "accepted")
+             .select("group_id", "user_id", F.col("ts").alias("_joined")))
+    latest = (submissions.filter(F.col("user_id").isNotNull() & F.col("created_at").isNotNull())
+              .join(rounds.select(F.col("id").alias("round_id"), "group_id"), "round_id")
+              .groupBy("group_id", "user_id").agg(F.max("created_at").alias("_last_written")))
+    went_on = (joins.join(latest, ["group_id", "user_id"])
+               .filter(F.col("_last_written") >= F.col("_joined"))
+               .select("group_id", "user_id").distinct()
+               .groupBy("group_id").agg(F.count(F.lit(1)).alias("joiners_who_wrote")))
+    zero = F.lit(0).cast("long")
+    return (ids.join(per_group, "group_id", "left").join(went_on, "group_id", "left")
+            .select("group_id", *[F.coalesce(c, zero).alias(c)
+                                  for c in ("join_calls", "accepted_joins", "joiners_who_wrote")]))

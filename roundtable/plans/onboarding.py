@@ -47,3 +47,12 @@ def redeem_invites(spark: SparkSession, data_dir: str, out_dir: str | None = Non
         F.col("call_id").alias("id"), "group_id", "user_id", F.col("ts").alias("joined_at"))
     write(t.group_members.unionByName(added), out, "group_members")
     return decided.select("call_id", "group_id", "status")
+
+
+def invite_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per group: join calls by its code, accepted joins, and joiners who went on to write a definition."""
+    t = Tables(spark, data_dir)
+    calls = C.distinct_calls(t.api_calls, [JOIN], ("call_id", "fn", "actor_id", "target_user_id", "invite_code",
+                                                   "ts", "received_at"))
+    decisions = O.redeem_invites(calls, t.game_groups, t.group_members)
+    return O.invite_funnel(decisions, t.game_groups, t.rounds, t.submissions)

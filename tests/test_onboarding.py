@@ -21,6 +21,7 @@ def _profiles(spark, rows):
 
 
 def test_username_fallbacks(spark):
+    # Made-up signups, some deliberately malformed, for the test.
     rows = [(1, "kim@example.com", '{"username":"k"}'), (2, "kim@example.com", "{}"),
             (3, "kim@example.com", '{"username":null}'), (4, "kim@example.com", '{"username":""}'),
             (5, "no-at-sign", None), (6, None, "{}"), (7, "a@b@c", '{"username": 7}'),
@@ -30,6 +31,7 @@ def test_username_fallbacks(spark):
 
 
 def test_second_signup_with_same_derived_name_is_refused(spark):
+    # Made-up signups and accounts for the test.
     signups = _signups(spark, [(1, "kim@a.example", None), (2, "kim@b.example", None), (2, "kim@b.example", None),
                                (3, None, None), (4, "old@x", None), (5, "Kim@c.example", None)])
     profiles = _profiles(spark, [(4, "someone"), (9, "Kim")])

@@ -79,7 +79,7 @@ def _signup(i, email, meta, hours):
 
 
 def test_profile_stream_decides_in_arrival_order(spark):
-    # Made-up accounts for the test.
+    # Made-up accounts and signup emails for the test.
     profiles = spark.createDataFrame([(1, "ann", T0), (2, "Bob", T0)], SCHEMAS["profiles"])
     chunks = [
         [_signup(10, "cat@x.io", None, 5), _signup(11, "dan@x.io", '{"username": "ann"}', 1),
@@ -98,6 +98,7 @@ def test_profile_stream_decides_in_arrival_order(spark):
 
 
 def test_profile_stream_equals_batch_when_arrival_follows_ts(spark):
+    # Made-up accounts and signup emails for the test.
     profiles = spark.createDataFrame([(1, "ann", T0)], SCHEMAS["profiles"])
     rows = [_signup(i, f"u{i % 4}@x.io", None, i) for i in range(2, 12)]
     out = _feed(spark, "signups", [rows[:5], rows[5:]],
