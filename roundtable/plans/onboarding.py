@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..operators import calls as C
 from ..operators import onboarding as O
+from ..session import shared_dir
 from ..sources import Tables
 from ..sources.schemas import JOIN
 from .common import output_dir, write
@@ -33,6 +34,7 @@ def provision_profiles(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def assign_invite_codes(spark: SparkSession, data_dir: str, seed: int = SEED) -> DataFrame:
     """Unique six-hex-digit invite codes: oldest holders keep theirs, the rest get fresh ones."""
+    shared_dir(spark)
     return O.assign_invite_codes(Tables(spark, data_dir).game_groups, seed)
 
 
