@@ -1,6 +1,7 @@
 """Daily challenges: routing, review sets and same-day word picks against a sequential model."""
 
 import datetime as dt
+import os
 
 import pytest
 from roundtable.operators import challenges as CH
@@ -147,11 +148,13 @@ def test_by_group_rule_skips_caller_history(spark):
     assert answers[10]["tier"] == 2 and answers[10]["word_id"] in {1, 2}
 
 
-@pytest.mark.parametrize("as_of", ["2026-12-29", "2026-11-15"])
-def test_daily_challenges_on_tables(spark, sf001, as_of):
+@pytest.mark.parametrize("folder,as_of", [("sf0.01", "2026-12-29"), ("sf0.01", "2026-11-15"),
+                                          ("odd", "2026-12-29"), ("odd", "2026-11-15")])
+def test_daily_challenges_on_tables(spark, data_root, folder, as_of):
+    data = os.path.join(data_root, folder)
     day = dt.date.fromisoformat(as_of)
-    out = {r.group_id: r.asDict() for r in jobs.daily_challenges(spark, sf001, as_of=day).collect()}
-    con = duck_views(sf001)
+    out = {r.group_id: r.asDict() for r in jobs.daily_challenges(spark, data, as_of=day).collect()}
+    con = duck_views(data)
     requests = con.execute(f"""
         WITH c AS (SELECT DISTINCT ON (call_id) * FROM api_calls WHERE fn = 'ensure_daily_challenge'
                    ORDER BY call_id, received_at),
