@@ -123,13 +123,17 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
                      "right")
                .withColumn("status", F.coalesce("status", F.lit("too_late")))
                .withColumn("day", utc_day("ts")).persist())
-    # The registry carries every decided call with its status: too-late and rejected
-    # calls are read from it, so a batch writes one table.
+    # The registry carries every decided call with its status; rejected calls are read
+    # from it, and too-late calls also go to their own side output when a batch has any.
     write_batch(decided.select(*REGISTRY_SCHEMA.fieldNames(), "day"), os.path.join(out_dir, "registry"), batch_id,
                 ["day"])
     reopens = (F.col("status") == "ok") & (F.col("day") <= F.lit(closed)) if closed is not None else F.lit(False)
-    seen, any_replaced, any_reopened = decided.agg(
-        F.max("received_at"), F.max(F.col("_replaces").cast("int")), F.max(reopens.cast("int"))).collect()[0]
+    seen, any_replaced, any_reopened, any_late = decided.agg(
+        F.max("received_at"), F.max(F.col("_replaces").cast("int")), F.max(reopens.cast("int")),
+        F.max((F.col("status") == "too_late").cast("int"))).collect()[0]
+    if any_late:
+        write_batch(decided.filter(F.col("status") == "too_late").withColumn("reason", F.col("status"))
+                    .select(*DROPPED_SCHEMA.fieldNames()), os.path.join(out_dir, "dropped_calls"), batch_id)
     replaced = decided.filter(F.col("_replaces")).select("call_id")
     if any_replaced:
         write_batch(replaced, os.path.join(out_dir, "superseded"), batch_id)
@@ -198,9 +202,11 @@ def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_dropped_calls(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Completion calls dropped for arriving too late."""
-    return (_registry(spark, out_dir, 1 << 62).filter(F.col("status") == "too_late")
-            .withColumn("reason", F.col("status")).select(*DROPPED_SCHEMA.fieldNames()))
+    """Completion calls dropped for arriving too late (the side output), without entries a
+    copy received earlier has superseded since."""
+    rows = read_batches(spark, os.path.join(out_dir, "dropped_calls"), DROPPED_SCHEMA)
+    superseded = read_batches(spark, os.path.join(out_dir, "superseded"), SUPERSEDED_SCHEMA)
+    return _current(rows, superseded).select(*DROPPED_SCHEMA.fieldNames())
 
 
 def read_rejected_calls(spark: SparkSession, out_dir: str) -> DataFrame:
