@@ -1,10 +1,12 @@
 """Streaming profile provisioning from the signup feed.
 
-Signups are decided in arrival order, once per id, at their first delivery.  A batch
-drops ids decided by earlier batches, then applies the provisioning rules against the
-profiles as they stand: the accounts that existed before the stream plus every profile
-accepted by earlier batches.  Within the batch, the first signup in arrival order to ask
-for a free name takes it.
+Signups are decided in arrival order, once per id, at their first delivery.  Spark's
+state store keeps the first delivery of every id (``first_copies``), so a batch sees
+which ids it delivers for the first time and never scans earlier decisions; repeated
+deliveries are skipped.  New signups are decided against the profiles as they stand:
+the accounts that existed before the stream plus the profiles accepted by earlier
+batches.  Within the batch, the first signup in arrival order to ask for a free name
+takes it.
 """
 
 from __future__ import annotations
@@ -19,26 +21,26 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 from ..functions import email_local_part, json_username
 from ..operators.onboarding import decide_signups
 from ..sources.schemas import SCHEMAS
-from .common import ARRIVAL, file_stream, read_batches, start, write_batch
+from .common import ARRIVAL, file_stream, first_copies, read_batches, start, write_batch
 
 DECISION_SCHEMA = StructType([StructField("id", LongType()), StructField("username", StringType()),
                               StructField("created_at", TimestampType()), StructField("status", StringType())])
+ADDED_SCHEMA = StructType(DECISION_SCHEMA.fields[:3])
 
 
-def first_deliveries(batch: DataFrame) -> DataFrame:
-    """One row per signup id: its first delivery in arrival order, with the asked username."""
-    first = batch.groupBy("id").agg(F.min(F.struct(ARRIVAL, "ts", "email", "raw_user_meta_data")).alias("_s"))
-    return first.select("id", F.coalesce(json_username("_s.raw_user_meta_data"),
-                                         email_local_part("_s.email")).alias("username"),
-                        F.col("_s.ts").alias("ts"), F.col(f"_s.{ARRIVAL}").alias(ARRIVAL))
+def first_deliveries(stream: DataFrame) -> DataFrame:
+    """The first delivery of every signup id, in arrival order, kept in the state store."""
+    return first_copies(stream, ["id"], [ARRIVAL], ["ts", "email", "raw_user_meta_data"])
 
 
 def decide_batch(batch: DataFrame, batch_id: int, profiles: DataFrame, out_dir: str) -> None:
     spark = batch.sparkSession
-    earlier = read_batches(spark, os.path.join(out_dir, "decisions"), DECISION_SCHEMA, before=batch_id)
-    asked = first_deliveries(batch).join(earlier.select("id"), "id", "left_anti")
-    current = profiles.select("id", "username").unionByName(
-        earlier.filter(F.col("status") == "accepted").select("id", "username"))
+    asked = (batch.filter(F.col("_since") == F.col("_latest"))
+             .select("id", F.coalesce(json_username("_first.raw_user_meta_data"),
+                                      email_local_part("_first.email")).alias("username"),
+                     F.col("_first.ts").alias("ts"), F.col(f"_first.{ARRIVAL}").alias(ARRIVAL)))
+    added = read_batches(spark, os.path.join(out_dir, "profiles_added"), ADDED_SCHEMA, before=batch_id)
+    current = profiles.select("id", "username").unionByName(added.select("id", "username"))
     decided = decide_signups(asked, current, [ARRIVAL]).persist()
     write_batch(decided, os.path.join(out_dir, "decisions"), batch_id)
     write_batch(decided.filter(F.col("status") == "accepted").select("id", "username", "created_at"),
@@ -57,8 +59,8 @@ def start_profile_stream(spark: SparkSession, source_dir: str, profiles: DataFra
     ``profiles`` are the accounts that existed before the stream started.
     """
     stream = file_stream(spark, source_dir, SCHEMAS["signups"], max_files_per_trigger)
-    return start(stream, lambda df, bid: decide_batch(df, bid, profiles, out_dir), checkpoint_dir,
-                 "provision_profiles", trigger)
+    return start(first_deliveries(stream), lambda df, bid: decide_batch(df, bid, profiles, out_dir),
+                 checkpoint_dir, "provision_profiles", trigger, output_mode="update")
 
 
 def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
@@ -69,6 +71,6 @@ def read_decisions(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_profiles(spark: SparkSession, out_dir: str, profiles: DataFrame) -> DataFrame:
     """The profiles snapshot: the accounts before the stream plus every accepted signup."""
-    added = read_batches(spark, os.path.join(out_dir, "profiles_added"),
-                         StructType(DECISION_SCHEMA.fields[:3])).select("id", "username", "created_at")
+    added = read_batches(spark, os.path.join(out_dir, "profiles_added"), ADDED_SCHEMA).select(
+        "id", "username", "created_at")
     return profiles.select("id", "username", "created_at").unionByName(added)
