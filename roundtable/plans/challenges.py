@@ -28,7 +28,7 @@ ANSWER_COLUMNS = ("group_id", "round_date", "actor_id", "call_id", "calls", "rou
 
 
 def _answer_day(spark: SparkSession, data_dir: str, out: str, as_of: dt.date | str, seed: int,
-                caller_history: bool) -> DataFrame:
+                caller_history: bool, progress_path: str | None = None) -> DataFrame:
     shared_dir(spark)
     t = Tables(spark, data_dir)
     calls = C.distinct_calls(t.api_calls, [ENSURE, COMPLETE],
@@ -38,9 +38,13 @@ def _answer_day(spark: SparkSession, data_dir: str, out: str, as_of: dt.date | s
     write(rejected, out, "rejected_calls")
     requests = write(requests, out, "requests")
 
-    completions = C.resolve_rounds(calls.filter(F.col("fn") == COMPLETE), t.group_members, t.rounds)
-    progress = write(CH.progress_as_of(t.group_progress, P.first_completion_per_day(completions), as_of),
-                     out, "progress_at_start")
+    if progress_path is None:
+        # Progress as the day starts: the stored rows continued with every earlier completion.
+        completions = C.resolve_rounds(calls.filter(F.col("fn") == COMPLETE), t.group_members, t.rounds)
+        start = CH.progress_as_of(t.group_progress, P.first_completion_per_day(completions), as_of)
+    else:
+        start = spark.read.parquet(progress_path).select(*P.PROGRESS_COLUMNS)
+    progress = write(start, out, "progress_at_start")
     calls.unpersist()
 
     answers, new_rows = CH.daily_challenges(requests, t.rounds, t.group_members, t.words, progress, as_of, seed,
@@ -62,20 +66,26 @@ def _answer_day(spark: SparkSession, data_dir: str, out: str, as_of: dt.date | s
 
 
 def daily_challenges(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                     as_of: dt.date | str = WINDOW_END, seed: int = SEED) -> DataFrame:
+                     as_of: dt.date | str = WINDOW_END, seed: int = SEED,
+                     progress_path: str | None = None) -> DataFrame:
     """Answer every group that opens the game on ``as_of`` with its round for the day.
 
     New words avoid the caller's history in all their groups, including words picked
     earlier the same day.  Writes the answers, the inserted rounds (partitioned by game
     day, to be appended to the rounds table), the new progress snapshot, the progress rows
     the day changed, and calls refused as coming from non-members.
+
+    ``progress_path`` names a progress snapshot current at the start of the day (as the
+    progress jobs and stream write it); without it the stored progress is continued with
+    every completion call before the day.
     """
     out = output_dir(spark, "daily_challenges", out_dir)
-    return _answer_day(spark, data_dir, out, as_of, seed, caller_history=True)
+    return _answer_day(spark, data_dir, out, as_of, seed, caller_history=True, progress_path=progress_path)
 
 
 def daily_challenges_by_group(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                              as_of: dt.date | str = WINDOW_END, seed: int = SEED) -> DataFrame:
+                              as_of: dt.date | str = WINDOW_END, seed: int = SEED,
+                              progress_path: str | None = None) -> DataFrame:
     """The earlier daily challenge: new words avoid only words already used in the group."""
     out = output_dir(spark, "daily_challenges_by_group", out_dir)
-    return _answer_day(spark, data_dir, out, as_of, seed, caller_history=False)
+    return _answer_day(spark, data_dir, out, as_of, seed, caller_history=False, progress_path=progress_path)

@@ -176,3 +176,20 @@ def test_daily_challenges_on_tables(spark, data_root, folder, as_of):
     today = con.execute(f"""SELECT group_id, word_id, created_at FROM rounds
         WHERE round_type = 'word' AND round_date = DATE '{as_of}' AND word_id IN (SELECT id FROM words)""").fetchall()
     _sequential(bank, members, past, today, requests, out)
+
+
+def test_daily_challenges_from_a_current_progress_snapshot(spark, sf001, tmp_path):
+    # The progress written by the batch job for the days before the request day is the
+    # same starting point the job otherwise derives by folding the call history itself.
+    day = dt.date(2026, 11, 15)
+    folded = {r.group_id: r.asDict() for r in jobs.daily_challenges(spark, sf001, as_of=day).collect()}
+    from roundtable.operators import challenges as ops
+    from roundtable.operators import progress as P
+    from roundtable.plans.progress import resolved_completion_calls
+    from roundtable.sources import Tables
+    t = Tables(spark, sf001)
+    start = ops.progress_as_of(t.group_progress, P.first_completion_per_day(resolved_completion_calls(t)), day)
+    start.write.parquet(str(tmp_path / "progress"))
+    given = {r.group_id: r.asDict() for r in jobs.daily_challenges(
+        spark, sf001, as_of=day, progress_path=str(tmp_path / "progress")).collect()}
+    assert given == folded
