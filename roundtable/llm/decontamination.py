@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import hash_words, mix, shingle_sets, written
+from .text import hash_words, mix, shingle_sets, slices, written
 
 PICKS = 32
 # An item contained to 80 % has fewer than a third of its picks in the document with a chance of 1e-8.
@@ -81,7 +81,7 @@ def find_contained(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", it
         return table.select(F.col(key).alias("id"), F.lower(text_col).alias("text"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             found = list(shingle_sets(*hash_words(batch.column(1), SEPARATORS), width))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in found], pa.int64()),
@@ -104,7 +104,7 @@ def find_contained(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", it
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             names, index = shared.value
-            for batch in batches:
+            for batch in slices(batches, 1):
                 hits = [(row, i, common)
                         for row, s in enumerate(shingle_sets(*hash_words(batch.column(1), SEPARATORS), width))
                         for i, common in index.search(s, least)]

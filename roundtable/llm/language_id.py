@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import utf8
+from .text import slices, utf8
 
 ORDERS = (1, 2, 3)
 BUCKETS = 1 << 16
@@ -49,7 +49,7 @@ def train_languages(docs: DataFrame, text_col: str = "text", lang_col: str = "la
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[str, np.ndarray] = defaultdict(lambda: np.zeros(BUCKETS + 1, np.int64))
-        for batch in batches:
+        for batch in slices(batches, 1):
             for lang, grams in zip(batch.column(0).to_pylist(), _ngrams(batch.column(1))):
                 counts[lang][BUCKETS] += 1  # the last place counts documents
                 for index in grams:
@@ -87,7 +87,7 @@ def identify_languages(docs: DataFrame, model: tuple[list[str], np.ndarray, np.n
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, prior, table = shared.value
-        for batch in batches:
+        for batch in slices(batches, "text"):
             found: list[tuple[str, float]] = []
             for letters, grams in zip(batch.column("letters").to_pylist(), _ngrams(batch.column("text"))):
                 if not letters or not langs:

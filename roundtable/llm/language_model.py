@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import hash_words, utf8, written
+from .text import hash_words, slices, utf8, written
 
 DEPTH = 5
 RESOLUTION = 1 << 20
@@ -89,11 +89,10 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Counts of words (by hash) and of bytes in context over all rows: ``(kind, key, n)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, bytes_ = _Tally(), _Tally()
-        for batch in batches:
-            if batch.num_rows:
-                words.add(hash_words(batch.column(0))[0])
-                for _, _, keys, _ in contexts(batch.column(0)):
-                    bytes_.add(keys)
+        for batch in slices(batches, 0):
+            words.add(hash_words(batch.column(0))[0])
+            for _, _, keys, _ in contexts(batch.column(0)):
+                bytes_.add(keys)
         yield words.batch(_WORD)
         yield bytes_.batch(_CONTEXT)
 
@@ -123,17 +122,18 @@ class ContextTree:
         nodes, zeros, ones = [], [], []
         for keys, counts in levels:
             context, byte = keys >> np.uint64(8), keys & np.uint64(255)
-            found, bits = [], []
+            found, total, one = [], [], []
             for level in range(8):
-                prefix = (np.uint64(1 << level) | (byte >> np.uint64(8 - level)))
-                found.append((context << np.uint64(8)) | prefix)
-                bits.append((byte >> np.uint64(7 - level)) & np.uint64(1))
-            node, place = np.unique(np.concatenate(found), return_inverse=True)
-            bit, weight = np.concatenate(bits), np.tile(counts, 8).astype(np.float64)
-            total = np.bincount(place, weight, minlength=len(node))
-            ones.append(np.bincount(place, weight * bit, minlength=len(node)))
-            zeros.append(total - ones[-1])
-            nodes.append(node)
+                prefix = np.uint64(1 << level) | (byte >> np.uint64(8 - level))
+                node, place = np.unique((context << np.uint64(8)) | prefix, return_inverse=True)
+                found.append(node)
+                total.append(np.bincount(place, counts, minlength=len(node)))
+                one.append(np.bincount(place, counts * ((byte >> np.uint64(7 - level)) & np.uint64(1)),
+                                       minlength=len(node)))
+            order = np.argsort(np.concatenate(found))
+            nodes.append(np.concatenate(found)[order])
+            ones.append(np.concatenate(one)[order])
+            zeros.append(np.concatenate(total)[order] - ones[-1])
         # From the longest contexts up: how well each subtree explains the corpus.
         parents, stop = [], [np.ones(len(n)) for n in nodes]
         for depth, node in enumerate(nodes):
@@ -246,7 +246,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
         tree, keys, n = shared.value
         score = tree.scorer()
         logs = np.append(np.log10(n + 1.0), 0.0)
-        for batch in batches:
+        for batch in slices(batches, "text"):
             hashes, rows = hash_words(batch.column("text"))
             hashes = hashes.view(np.int64)
             at = np.searchsorted(keys, hashes)

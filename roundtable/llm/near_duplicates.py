@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.components import connected_components
-from .text import hash_words, mix, shingle_sets, written
+from .text import hash_words, mix, shingle_sets, slices, written
 
 BANDS, ROWS = 32, 5
 REGISTERS = BANDS * ROWS
@@ -62,7 +62,7 @@ def estimate(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _signatures(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, 1):
             sizes, keys, registers = [], [], []
             for s in shingle_sets(*hash_words(batch.column(1)), width):
                 sizes.append(len(s))
@@ -86,7 +86,7 @@ def _similar(floor: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 def _sets(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             sets = [s.tobytes() for s in shingle_sets(*hash_words(batch.column("text")), width)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("family"), batch.column("blocks"), pa.array(sets, pa.binary())],

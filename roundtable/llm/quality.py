@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .text import hash_spans, utf8, word_spans
+from .text import hash_spans, slices, utf8, word_spans
 
 BUCKETS = 1 << 18
 SAMPLE = 12_000  # labelled documents used for fitting, chosen by a hash of their id
@@ -106,7 +106,7 @@ def train_grades(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", tex
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             found = list(features(batch.column("text")))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("grade"), pa.array([i.tobytes() for i, _ in found], pa.binary()),
@@ -143,7 +143,7 @@ def grade_documents(docs: DataFrame, model: GradeModel | None, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
-        for batch in batches:
+        for batch in slices(batches, 1):
             score = np.array([float(fitted.weights[i] @ v) if len(i) else -np.inf
                               for i, v in features(batch.column(1))])
             tails = fitted.tails(score)

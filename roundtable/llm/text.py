@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from ..session import new_output_dir
@@ -43,6 +44,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: int | str, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The same rows in smaller batches, each with about ``size`` bytes in ``column`` or a single row."""
+    for batch in batches:
+        total = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            before = total[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(total, before + size, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The column's bytes and the n+1 row offsets into them; NULL counts as empty text."""
     column = column.cast(pa.large_string()).fill_null("")
