@@ -71,7 +71,7 @@ def fit_grades(index: np.ndarray, value: np.ndarray, start: np.ndarray, grade: n
     share = np.cumsum(np.bincount(grade, minlength=grades))[:-1] / len(grade)
     share = share.clip(0.5 / len(grade), 1 - 0.5 / len(grade))
     model = GradeModel(np.zeros(BUCKETS), np.log(share / (1 - share)))
-    row = np.repeat(np.arange(len(grade)), np.diff(np.append(start, len(index))))
+    row = np.repeat(np.arange(len(grade), dtype=np.int32), np.diff(np.append(start, len(index))))
     moment, square = np.zeros(BUCKETS + grades - 1), np.zeros(BUCKETS + grades - 1)
     for step in range(1, steps + 1):
         score = np.add.reduceat(model.weights[index] * value, start)
@@ -112,18 +112,28 @@ def train_grades(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", tex
                 [batch.column("id"), batch.column("grade"), pa.array([i.tobytes() for i, _ in found], pa.binary()),
                  pa.array([v.tobytes() for _, v in found], pa.binary())], ["id", "grade", "index", "value"])
 
-    rows = (texts.join(chosen, "id").select("id", "grade", "text")
-            .mapInArrow(run, "id long, grade int, index binary, value binary").toArrow())
-    rows = rows.sort_by([("id", "ascending"), ("grade", "ascending")])
-    index = [np.frombuffer(x, np.int32) for x in rows.column("index").to_pylist()]
-    keep = np.array([len(x) > 0 for x in index], bool)
-    if not keep.any():
-        return None
-    value = np.concatenate([np.frombuffer(x, np.float32) for x in rows.column("value").to_pylist()])
-    grade = rows.column("grade").to_numpy()[keep]
-    sizes = np.array([len(x) for x in index])[keep]
-    start = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    return fit_grades(np.concatenate(index), value, start, grade, max(2, int(grade.max()) + 1))
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index, value, grade = [], [], []
+        for batch in batches:
+            for i, v, g in zip(*(batch.column(k).to_pylist() for k in ("index", "value", "grade"))):
+                if i:
+                    index.append(np.frombuffer(i, np.int32))
+                    value.append(np.frombuffer(v, np.float32))
+                    grade.append(g)
+        if grade:
+            start = np.concatenate([[0], np.cumsum([len(x) for x in index])[:-1]])
+            model = fit_grades(np.concatenate(index), np.concatenate(value), start, np.array(grade),
+                               max(2, max(grade) + 1))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([model.weights.tobytes()], pa.binary()), pa.array([model.thresholds.tobytes()], pa.binary())],
+                ["weights", "thresholds"])
+
+    # The bounded sample is gathered in one task, not on the driver.
+    fitted = (texts.join(chosen, "id").select("id", "grade", "text")
+              .mapInArrow(run, "id long, grade int, index binary, value binary")
+              .repartition(1).sortWithinPartitions("id", "grade")
+              .mapInArrow(fit, "weights binary, thresholds binary").first())
+    return GradeModel(*(np.frombuffer(x) for x in fitted)) if fitted else None
 
 
 def grade_documents(docs: DataFrame, model: GradeModel | None, id_col: str = "doc_id", text_col: str = "text",
