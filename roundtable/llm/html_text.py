@@ -29,6 +29,7 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _BLOCK = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split())
+_CONTAINER = frozenset("article blockquote body center details div fieldset figure main section td".split())
 _HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag closes an open element of the first set unless one of the second set lies between.
 _CLOSES = {name: ({"p"}, {"button", "td", "th", "caption", "table"}) for name in _BLOCK - {"caption", "td", "th", "tr"}}
@@ -153,7 +154,7 @@ def main_text(page: str) -> str:
     for i in range(1, n):
         if tags[i] in _BLOCK:
             sums[parents[i]] += dense[i]
-    best = max(range(n), key=lambda i: (sums[i] if not gone[i] else -1.0, -i))
+    best = max((i for i in range(n) if tags[i] in _CONTAINER), key=lambda i: (sums[i] if not gone[i] else -1.0, -i))
     # An article element, or the only main element, around the best node is the whole article.
     path = [best]
     while path[-1]:

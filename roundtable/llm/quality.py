@@ -24,8 +24,9 @@ SAMPLE = 12_000  # labelled documents used for fitting, chosen by a hash of thei
 def features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Per row the hashed features and their values, a vector of length 1.
 
-    Each word gives three features: itself, its first four bytes and its last three, so that
-    inflected forms and marks at word ends count too.  Values are square roots of shares.
+    Each word gives four features: itself, its first four bytes, its last three, and whether it
+    repeats the word before, so that inflected forms, marks at word ends and stuttering count
+    too.  Values are square roots of shares.
     """
     data, offsets = utf8(column)
     begin, end, rows = word_spans(data, offsets)
@@ -38,11 +39,14 @@ def features(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         if k < 3:
             tail = tail * np.uint64(257) + data[np.maximum(last - k, begin)]
     spread = np.uint64(0x9E3779B97F4A7C15)
-    found = np.stack([hash_spans(data, begin, end), head * spread, (tail + np.uint64(1 << 40)) * spread], axis=1)
+    words = hash_spans(data, begin, end)
+    repeated = np.append(False, words[1:] == words[:-1])[:len(words)]
+    found = np.stack([words, head * spread, (tail + np.uint64(1 << 40)) * spread,
+                      np.where(repeated, spread, ~spread)], axis=1)
     found = (found >> np.uint64(64 - 18)).astype(np.int32)
     for lo, hi in zip(rows[:-1].tolist(), rows[1:].tolist()):
         index, count = np.unique(found[lo:hi], return_counts=True)
-        yield index, np.sqrt(count / max(1, 3 * (hi - lo))).astype(np.float32)
+        yield index, np.sqrt(count / max(1, 4 * (hi - lo))).astype(np.float32)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -61,17 +65,34 @@ class GradeModel:
         return _sigmoid(score[:, None] - self.thresholds)
 
 
+def _telling(index: np.ndarray, grade: np.ndarray, sizes: np.ndarray, grades: int) -> np.ndarray:
+    """How much each feature tells about the grade: squared log ratio of its rates on both sides
+    of the threshold where they differ most, smoothed by 8 rows of the average."""
+    seen = [np.bincount(index[np.repeat(grade == g, sizes)], minlength=BUCKETS) for g in range(grades)]
+    every, out = sum(seen), np.zeros(BUCKETS)
+    for k in range(1, grades):
+        share = (grade < k).mean()
+        if 0 < share < 1:
+            low = sum(seen[:k]) + 8 * share
+            out = np.maximum(out, np.abs(np.log(low / share) - np.log((every + 8 - low) / (1 - share))))
+    return out ** 2 + 0.1
+
+
 def fit_grades(index: np.ndarray, value: np.ndarray, start: np.ndarray, grade: np.ndarray, grades: int,
-               steps: int = 150, rate: float = 0.5, penalty: float = 1e-6) -> GradeModel:
+               steps: int = 150, rate: float = 0.5, penalty: float = 1e-5) -> GradeModel:
     """Maximum-likelihood fit by Adam on the whole sample.
 
     ``index`` and ``value`` hold the features of all rows in a row; ``start`` has each row's
-    first position.  Rows must have at least one feature.
+    first position.  Rows must have at least one feature.  Features are scaled by how much they
+    tell about the grade, so that the many rare words do not drown the few that matter.
     """
     share = np.cumsum(np.bincount(grade, minlength=grades))[:-1] / len(grade)
     share = share.clip(0.5 / len(grade), 1 - 0.5 / len(grade))
     model = GradeModel(np.zeros(BUCKETS), np.log(share / (1 - share)))
-    row = np.repeat(np.arange(len(grade), dtype=np.int32), np.diff(np.append(start, len(index))))
+    sizes = np.diff(np.append(start, len(index)))
+    row = np.repeat(np.arange(len(grade), dtype=np.int32), sizes)
+    scale = _telling(index, grade, sizes, grades)
+    value = value * scale[index].astype(np.float32)
     moment, square = np.zeros(BUCKETS + grades - 1), np.zeros(BUCKETS + grades - 1)
     for step in range(1, steps + 1):
         score = np.add.reduceat(model.weights[index] * value, start)
@@ -91,7 +112,7 @@ def fit_grades(index: np.ndarray, value: np.ndarray, start: np.ndarray, grade: n
         move = rate * (moment / (1 - 0.9 ** step)) / (np.sqrt(square / (1 - 0.99 ** step)) + 1e-8)
         model.weights += move[:BUCKETS]
         model.thresholds = np.sort(model.thresholds + 0.2 * move[BUCKETS:])
-    return model
+    return GradeModel(model.weights * scale, model.thresholds)
 
 
 def train_grades(docs: DataFrame, grades: DataFrame, id_col: str = "doc_id", text_col: str = "text",
