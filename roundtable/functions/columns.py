@@ -46,9 +46,10 @@ def json_username(meta: str | Column) -> Column:
     is returned as is (so an empty string stays empty), any other value as its JSON text.
     """
     meta = F.col(meta) if isinstance(meta, str) else meta
-    # The parser stops after the first complete value, so text after the closing brace
-    # is caught by requiring the trimmed text to end with it.
-    is_object = F.try_parse_json(meta).isNotNull() & F.trim(meta).endswith(F.lit("}"))
+    # The parser stops after the first complete value.  Text after it shows when the whole
+    # is read as the one element of an array.
+    alone = F.json_array_length(F.concat(F.lit("["), meta, F.lit("]"))) == 1
+    is_object = F.try_parse_json(meta).isNotNull() & alone & F.btrim(meta, F.lit(" \t\r\n")).endswith(F.lit("}"))
     return F.when(is_object, F.get_json_object(meta, "$.username"))
 
 

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import email_local_part, json_username, seeded_hash
-
-HEX6 = r"^[0-9a-f]{6}$"
+from ..functions import email_local_part, json_username, positions_within, seeded_hash
 
 
 def derive_usernames(signups: DataFrame) -> DataFrame:
@@ -53,19 +51,18 @@ def provision_profiles(signups: DataFrame, profiles: DataFrame) -> DataFrame:
     return decide_signups(derive_usernames(signups), profiles, ["ts"])
 
 
-def assign_invite_codes(groups: DataFrame, seed: int = 42, max_attempts: int = 16) -> DataFrame:
+def assign_invite_codes(groups: DataFrame, seed: int = 42, digits: int = 6, draws: int = 4) -> DataFrame:
     """Make invite codes unique: the oldest holder of a valid code keeps it, others get new codes.
 
-    A new code is six hex digits from a seeded hash of the group id and an attempt
-    number.  Each attempt proposes codes for the groups still waiting, keeps those free
-    of every code already held (the smallest id wins a code proposed twice), and
-    checkpoints the result so the next attempt starts from stored rows.  With 16.7
-    million codes few groups need a second attempt; if some still wait after
-    ``max_attempts`` the job raises instead of handing out a duplicate.
+    A new code is ``digits`` hex digits from a seeded hash of the group id and a draw number.
+    Each draw proposes codes for the groups still waiting, keeps those free of every code
+    already held (the smallest id wins a code proposed twice), and checkpoints the result.
+    Groups left over after ``draws`` get the codes that are still free, matched by number, so
+    the last free code is handed out too; the job fails only if groups outnumber codes.
     Output: ``id, invite_code, changed``.
     """
     base = groups.select("id", "invite_code", "created_at")
-    valid = F.coalesce(F.col("invite_code").rlike(HEX6), F.lit(False))
+    valid = F.coalesce(F.col("invite_code").rlike(rf"\A[0-9a-f]{{{digits}}}\z"), F.lit(False))
     holders = (base.filter(valid).groupBy("invite_code")
                .agg(F.min(F.struct(F.col("created_at").isNull().alias("_n"), "created_at", "id")).alias("_h"))
                .select("invite_code", F.col("_h.id").alias("_keeper")))
@@ -73,18 +70,28 @@ def assign_invite_codes(groups: DataFrame, seed: int = 42, max_attempts: int = 1
     assigned = (decided.filter(F.col("id") == F.col("_keeper"))
                 .select("id", "invite_code", F.lit(False).alias("changed")).checkpoint())
     pending = decided.filter(F.col("_keeper").isNull() | (F.col("id") != F.col("_keeper"))).select("id").checkpoint()
-    attempt = 0
-    while not pending.isEmpty():
-        if attempt == max_attempts:
-            raise RuntimeError(f"invite codes still colliding after {max_attempts} attempts")
-        code = F.lower(F.lpad(F.hex(F.pmod(seeded_hash(seed, "id", F.lit(attempt)), F.lit(1 << 24))), 6, "0"))
-        proposed = pending.select("id", code.alias("invite_code"))
+
+    def code(number: Column) -> Column:
+        return F.lower(F.lpad(F.hex(number), digits, "0"))
+
+    for draw in range(draws):
+        if pending.isEmpty():
+            return assigned
+        number = F.pmod(seeded_hash(seed, "id", F.lit(draw)), F.lit(16 ** digits))
+        proposed = pending.select("id", code(number).alias("invite_code"))
         free = proposed.join(assigned.select("invite_code"), "invite_code", "left_anti")
         winners = free.groupBy("invite_code").agg(F.min("id").alias("id"))
         assigned = assigned.unionByName(winners.select("id", "invite_code", F.lit(True).alias("changed"))).checkpoint()
         pending = pending.join(winners.select("id"), "id", "left_anti").checkpoint()
-        attempt += 1
-    return assigned
+    if pending.isEmpty():
+        return assigned
+    free = (groups.sparkSession.range(16 ** digits).select(code(F.col("id")).alias("invite_code"))
+            .join(assigned.select("invite_code"), "invite_code", "left_anti"))
+    if groups.count() > 16 ** digits:
+        raise ValueError(f"there are more groups than codes of {digits} hex digits")
+    matched = (positions_within(pending, [], ["id"]).select("id", "position")
+               .join(positions_within(free, [], ["invite_code"]).select("invite_code", "position"), "position"))
+    return assigned.unionByName(matched.select("id", "invite_code", F.lit(True).alias("changed")))
 
 
 def redeem_invites(calls: DataFrame, groups: DataFrame, group_members: DataFrame) -> DataFrame:

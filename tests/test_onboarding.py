@@ -5,6 +5,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from roundtable.functions import json_username
 from roundtable.operators import onboarding as O
 from roundtable.plans import onboarding as jobs
 
@@ -63,3 +64,16 @@ def test_invite_codes_on_tables(spark, sf001):
     assert out.select("invite_code").distinct().count() == out.count()
     kept = out.filter(~F.col("changed")).join(groups.select("id", F.col("invite_code").alias("orig")), "id")
     assert kept.filter(F.col("invite_code") != F.col("orig")).count() == 0
+
+
+def test_last_free_invite_code_is_handed_out(spark):
+    groups = spark.createDataFrame([(i, "7" if i < 3 else None, None) for i in range(16)],
+                                   "id long, invite_code string, created_at timestamp")
+    out = O.assign_invite_codes(groups, digits=1, draws=1).collect()
+    assert sorted(r.invite_code for r in out) == list("0123456789abcdef")
+
+
+def test_text_after_the_json_object_makes_it_invalid(spark):
+    rows = [('{"username":"x"}}',), ('{"username":"x"} {"a":1}',), ('{"username":"x"}, {"a":1}',), ('{"username":"x"}\n',)]
+    got = spark.createDataFrame(rows, "m string").select(json_username("m").alias("u")).collect()
+    assert [r.u for r in got] == [None, None, None, "x"]
