@@ -94,7 +94,7 @@ def _visible_positions(ready: DataFrame, pairs: DataFrame, events: DataFrame) ->
     via = (ready.select(F.col("group_id").alias("_rg"), F.col("actor_id").alias("user_id"), F.col("ts").alias("_rt"))
            .join(pairs, "user_id"))
     seen = (via.join(events.withColumnRenamed("ts", "_et"), "group_id")
-            .filter(F.col("_et") < F.col("_rt")))
+            .filter((F.col("_et") < F.col("_rt")) | ((F.col("_et") == F.col("_rt")) & (F.col("group_id") < F.col("_rg")))))
     return seen.groupBy(F.col("_rg").alias("group_id")).agg(F.collect_set("position").alias("_extra"))
 
 
@@ -113,8 +113,7 @@ def _dependencies(pending: DataFrame, pairs: DataFrame) -> DataFrame:
 
 
 def pick_new_words(requests: DataFrame, group_members: DataFrame, words: DataFrame, history: DataFrame,
-                   today_rounds: DataFrame, as_of: dt.date | str, seed: int, caller_history: bool = True,
-                   max_waves: int | None = None) -> DataFrame:
+                   today_rounds: DataFrame, as_of: dt.date | str, seed: int, caller_history: bool = True) -> DataFrame:
     """Draw a word for every new-word request of the day.
 
     ``history`` is the rounds of earlier days; ``today_rounds`` the rounds already stored
@@ -134,11 +133,7 @@ def pick_new_words(requests: DataFrame, group_members: DataFrame, words: DataFra
     pending = base.checkpoint()
     edges = _dependencies(pending, pairs).checkpoint()
     picked = None
-    waves = 0
     while not pending.isEmpty():
-        waves += 1
-        if max_waves is not None and waves > max_waves:
-            raise RuntimeError(f"same-day word picks need more than {max_waves} waves")
         blocked = edges.join(pending.select(F.col("group_id").alias("dep_group")), "dep_group", "left_semi")
         ready = pending.join(blocked.select("group_id").distinct(), "group_id", "left_anti")
         events = stored_events

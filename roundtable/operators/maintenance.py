@@ -1,14 +1,9 @@
-"""Table upkeep: leaving groups, cascading deletes, delete blockers, inserts with defaults."""
+"""Table upkeep: leaving groups, cascading deletes, delete blockers."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from ..sources.schemas import DEFAULTS
 
 
 def leave_groups(group_members: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -70,27 +65,3 @@ def profile_delete_blockers(profiles: DataFrame, groups: DataFrame, rounds: Data
                .withColumn("reason", F.lit("truth_holder")))
     return (creators.unionByName(holders).join(ids, "profile_id", "left_semi")
             .select("profile_id", "reason", "ref_count"))
-
-
-def append_with_defaults(table: DataFrame, rows: DataFrame, schema: StructType, table_name: str,
-                         now: dt.datetime, today: dt.date | None = None) -> DataFrame:
-    """Insert ``rows`` into ``table``: omitted columns take the declared defaults, columns
-    present in ``rows`` keep their values (an explicit NULL stays NULL).
-
-    Returns ``(new rows as inserted, the table with them appended)``.
-    """
-    defaults = DEFAULTS.get(table_name, {})
-    today = today or now.date()
-    out = []
-    for field in schema.fields:
-        if field.name in rows.columns:
-            out.append(F.col(field.name).cast(field.dataType).alias(field.name))
-            continue
-        value = defaults.get(field.name)
-        if value == "now":
-            value = now
-        elif value == "today":
-            value = today
-        out.append(F.lit(value).cast(field.dataType).alias(field.name))
-    inserted = rows.select(*out)
-    return inserted, table.select(*[f.name for f in schema.fields]).unionByName(inserted)

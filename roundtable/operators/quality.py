@@ -2,7 +2,7 @@
 
 Parquet enforces no constraints, so every check returns the violating rows with the rule
 they break.  Each check is a single aggregation or anti join per rule; results of all
-rules are unioned so one job scans each table once per rule family.
+rules are unioned.
 """
 
 from __future__ import annotations

@@ -55,8 +55,7 @@ def seen_words(pairs: DataFrame, used: DataFrame, keep_words: bool = False) -> D
     """Per user, the bank words given in any group they belong to.
 
     ``pairs`` are (group_id, user_id) memberships and ``used`` distinct (group_id,
-    word_id).  Users with one group take that group's count directly; only users in
-    several groups merge their groups' word lists, each list bounded by the bank size.
+    word_id).  Users merge the word lists of their groups, each bounded by the bank size.
     With ``keep_words`` every user gets the merged array ``words`` as well.
     """
     per_group = used.groupBy("group_id").agg(F.collect_list("word_id").alias("_words"))

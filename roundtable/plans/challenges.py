@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..operators import calls as C
 from ..operators import challenges as CH
 from ..operators import progress as P
+from ..operators import rounds as R
 from ..operators import tables as T
 from ..session import shared_dir
 from ..sources import Tables
@@ -31,6 +32,8 @@ def _answer_day(spark: SparkSession, data_dir: str, out: str, as_of: dt.date | s
                 caller_history: bool, progress_path: str | None = None) -> DataFrame:
     shared_dir(spark)
     t = Tables(spark, data_dir)
+    # Rounds written without a date belong to the day they were created on.
+    rounds = R.backfill_round_date(t.rounds).drop("backfilled")
     calls = C.distinct_calls(t.api_calls, [ENSURE, COMPLETE],
                              ("call_id", "fn", "actor_id", "group_id", "round_id", "ts", "received_at"))
     calls = calls.persist(StorageLevel.MEMORY_AND_DISK)
@@ -40,14 +43,14 @@ def _answer_day(spark: SparkSession, data_dir: str, out: str, as_of: dt.date | s
 
     if progress_path is None:
         # Progress as the day starts: the stored rows continued with every earlier completion.
-        completions = C.resolve_rounds(calls.filter(F.col("fn") == COMPLETE), t.group_members, t.rounds)
+        completions = C.resolve_rounds(calls.filter(F.col("fn") == COMPLETE), t.group_members, rounds)
         start = CH.progress_as_of(t.group_progress, P.first_completion_per_day(completions), as_of)
     else:
         start = spark.read.parquet(progress_path).select(*P.PROGRESS_COLUMNS)
     progress = write(start, out, "progress_at_start")
     calls.unpersist()
 
-    answers, new_rows = CH.daily_challenges(requests, t.rounds, t.group_members, t.words, progress, as_of, seed,
+    answers, new_rows = CH.daily_challenges(requests, rounds, t.group_members, t.words, progress, as_of, seed,
                                             caller_history)
     _, inserted = T.append_with_defaults(t.rounds, new_rows, "rounds", today=as_of)
     # Only the day's new rounds are written, partitioned by game day, so extending the

@@ -21,7 +21,7 @@ from .common import output_dir, write
 
 STATUS_AS_OF = dt.date(2026, 12, 31)
 EXPIRY_AS_OF = dt.date(2026, 10, 1)
-EXPIRY_NOW = dt.datetime(2026, 10, 1, 8, 0, 0)
+EXPIRY_NOW = dt.datetime(2026, 10, 1, 8, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def _completion_calls(t: Tables) -> DataFrame:
@@ -146,7 +146,7 @@ def upsert_progress(spark: SparkSession, data_dir: str, out_dir: str | None = No
                     as_of: dt.date = EXPIRY_AS_OF, now: dt.datetime = EXPIRY_NOW) -> DataFrame:
     """Merge the expiry changes into the stored progress and write the complete new snapshot."""
     stored = Tables(spark, data_dir).group_progress
-    changes = P.expire_streaks(stored, as_of, now).select("group_id", "current_streak", "updated_at")
+    changes = P.expire_streaks(stored, as_of, now)
     merged = P.upsert_by_key(stored, changes, ["group_id"])
     return write(merged, output_dir(spark, "upsert_progress", out_dir), "group_progress")
 

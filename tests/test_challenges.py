@@ -148,6 +148,10 @@ def test_by_group_rule_skips_caller_history(spark):
     assert answers[10]["tier"] == 2 and answers[10]["word_id"] in {1, 2}
 
 
+# A round without a date belongs to the day it was created on.
+ROUND_DAY = "coalesce(round_date, CAST(timezone('UTC', created_at) AS DATE))"
+
+
 @pytest.mark.parametrize("folder,as_of", [("sf0.01", "2026-12-29"), ("sf0.01", "2026-11-15"),
                                           ("odd", "2026-12-29"), ("odd", "2026-11-15")])
 def test_daily_challenges_on_tables(spark, data_root, folder, as_of):
@@ -163,7 +167,7 @@ def test_daily_challenges_on_tables(spark, data_root, folder, as_of):
         SELECT group_id, arg_min(actor_id, (ts, call_id)), min(ts) FROM a GROUP BY group_id""").fetchall()
     assert set(out) == {g for g, _, _ in requests}
     have_today = {g for (g,) in con.execute(
-        f"SELECT DISTINCT group_id FROM rounds WHERE round_date = DATE '{as_of}'").fetchall()}
+        f"SELECT DISTINCT group_id FROM rounds WHERE {ROUND_DAY} = DATE '{as_of}'").fetchall()}
     for g, a in out.items():
         assert (a["route"] == "existing") == (g in have_today)
         assert a["round_id"] is not None
@@ -172,9 +176,9 @@ def test_daily_challenges_on_tables(spark, data_root, folder, as_of):
                           "WHERE group_id IS NOT NULL AND user_id IS NOT NULL").fetchall()
     past = con.execute(f"""SELECT group_id, word_id FROM rounds WHERE round_type = 'word' AND group_id IS NOT NULL
         AND word_id IN (SELECT id FROM words)
-        AND coalesce(round_date, CAST(timezone('UTC', created_at) AS DATE)) < DATE '{as_of}'""").fetchall()
+        AND {ROUND_DAY} < DATE '{as_of}'""").fetchall()
     today = con.execute(f"""SELECT group_id, word_id, created_at FROM rounds
-        WHERE round_type = 'word' AND round_date = DATE '{as_of}' AND word_id IN (SELECT id FROM words)""").fetchall()
+        WHERE round_type = 'word' AND {ROUND_DAY} = DATE '{as_of}' AND word_id IN (SELECT id FROM words)""").fetchall()
     _sequential(bank, members, past, today, requests, out)
 
 
