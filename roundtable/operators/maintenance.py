@@ -1,4 +1,4 @@
-"""Table upkeep: leaving groups, cascading deletes, delete blockers."""
+"""Table upkeep: leaving groups, cascading deletes of groups and profiles, delete blockers."""
 
 from __future__ import annotations
 
@@ -65,3 +65,63 @@ def profile_delete_blockers(profiles: DataFrame, groups: DataFrame, rounds: Data
                .withColumn("reason", F.lit("truth_holder")))
     return (creators.unionByName(holders).join(ids, "profile_id", "left_semi")
             .select("profile_id", "reason", "ref_count"))
+
+
+def word_delete_blockers(words: DataFrame, rounds: DataFrame) -> DataFrame:
+    """Bank words that rounds still use, with the number of those rounds."""
+    used = rounds.groupBy("word_id").agg(F.count(F.lit(1)).alias("ref_count"))
+    return used.join(words.select(F.col("id").alias("word_id")), "word_id", "left_semi")
+
+
+def judge_deletes(requested: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+    """Decide for each requested ``profile_id`` whether it can be deleted and what goes with it.
+
+    ``status`` is ``group_creator`` or ``truth_holder`` when a group or round names the profile,
+    else ``deleted``.  The counts are the rows that this delete alone removes: memberships,
+    submissions, votes (cast by the profile or for its submissions, each once) and review results.
+    """
+    ids = requested.select("profile_id").dropna().distinct()
+    counts = ("members", "submissions", "votes", "reviews")
+
+    def tally(df: DataFrame, user: str, name: str) -> DataFrame:
+        return (df.filter(F.col(user).isNotNull()).groupBy(F.col(user).alias("profile_id"))
+                .agg(F.count(F.lit(1)).alias("_n"))
+                .select("profile_id", F.lit(name).alias("_of"), "_n"))
+
+    authors = tables["submissions"].select(F.col("id").alias("submission_id"), "user_id").dropna().distinct()
+    received = (tables["votes"].join(authors, "submission_id")
+                .filter(~F.col("voter_id").eqNullSafe(F.col("user_id"))))
+    found = (tally(tables["game_groups"], "created_by", "group_creator")
+             .unionByName(tally(tables["rounds"], "truth_holder_id", "truth_holder"))
+             .unionByName(tally(tables["group_members"], "user_id", "members"))
+             .unionByName(tally(tables["submissions"], "user_id", "submissions"))
+             .unionByName(tally(tables["votes"], "voter_id", "votes"))
+             .unionByName(tally(received, "user_id", "votes"))
+             .unionByName(tally(tables["review_completions"], "user_id", "reviews")))
+    per_profile = found.groupBy("profile_id").agg(
+        *[F.sum(F.when(F.col("_of") == name, F.col("_n"))).alias(name)
+          for name in ("group_creator", "truth_holder", *counts)])
+    status = (F.when(F.col("group_creator") > 0, "group_creator").when(F.col("truth_holder") > 0, "truth_holder")
+              .otherwise("deleted"))
+    return (ids.join(per_profile, "profile_id", "left").withColumn("status", status)
+            .select("profile_id", "status", *[
+                F.when(F.col("status") == "deleted", F.coalesce(c, F.lit(0))).otherwise(0).cast("long").alias(c)
+                for c in counts]))
+
+
+def delete_profiles(deleted: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The rows that stay in each affected table once the profiles in ``deleted`` are gone."""
+    def without(name: str, column: str) -> DataFrame:
+        gone = deleted.select(F.col("profile_id").alias(column))
+        return tables[name].join(gone, column, "left_anti").select(*tables[name].columns)
+
+    written = (tables["submissions"].join(deleted.select(F.col("profile_id").alias("user_id")), "user_id", "left_semi")
+               .select(F.col("id").alias("submission_id")))
+    return {
+        "profiles": without("profiles", "id"),
+        "group_members": without("group_members", "user_id"),
+        "submissions": without("submissions", "user_id"),
+        "votes": (without("votes", "voter_id").join(written, "submission_id", "left_anti")
+                  .select(*tables["votes"].columns)),
+        "review_completions": without("review_completions", "user_id"),
+    }

@@ -105,3 +105,18 @@ def assign_truth_holders(rounds: DataFrame, group_members: DataFrame, seed: int
     return (drawn.join(numbered.select("group_id", "_pos", F.col("user_id").alias("truth_holder_id")),
                        ["group_id", "_pos"], "left")
             .select("round_id", "truth_holder_id"))
+
+
+def review_questions(rounds: DataFrame, words: DataFrame) -> DataFrame:
+    """The words that each review round asks for, in the order of its list.
+
+    Every element of the list gives one row.  What cannot be found, because the round or its
+    word is missing, is NULL.  Copies of a round or word under one id count as one.
+    """
+    asked = (rounds.filter(F.col("round_type") == "review")
+             .select(F.col("id").alias("review_id"), "group_id", F.posexplode("review_round_ids").alias("_at", "round_id")))
+    covered = rounds.groupBy(F.col("id").alias("round_id")).agg(F.min("word_id").alias("word_id"))
+    bank = words.groupBy(F.col("id").alias("word_id")).agg(F.min(F.struct("word", "definition")).alias("_w"))
+    return (asked.join(covered, "round_id", "left").join(bank, "word_id", "left")
+            .select("review_id", "group_id", (F.col("_at") + 1).alias("position"), "round_id", "word_id",
+                    F.col("_w.word").alias("word"), F.col("_w.definition").alias("definition")))

@@ -173,6 +173,28 @@ def word_round_completion(rounds: DataFrame, group_members: DataFrame, submissio
                           & (F.col("voted") == F.col("members")))
 
 
+def advance_phases(rounds: DataFrame, group_members: DataFrame, submissions: DataFrame, votes: DataFrame) -> DataFrame:
+    """``rounds`` with their new ``phase`` and the ``old_phase`` they had.
+
+    A round moves from submitting to voting once every current member has submitted, and from
+    voting to results once all have voted; it may take both steps at once.  Reviews, rounds of
+    groups without members and phases of any other text stay as they are.
+    """
+    asked = ~F.col("round_type").eqNullSafe("review")
+    keys = rounds.filter(asked).select(F.col("id").alias("round_id"), "group_id").dropna().distinct()
+    acted = [_members_acting(rows, user, keys, group_members).groupBy("round_id", "group_id")
+             .agg(F.count(F.lit(1)).alias(name))
+             for rows, user, name in ((submissions, "user_id", "_wrote"), (votes, "voter_id", "_voted"))]
+    done = (acted[0].join(acted[1], ["round_id", "group_id"], "full").join(group_member_counts(group_members), "group_id")
+            .select(F.col("round_id").alias("id"), "group_id", (F.col("_wrote") == F.col("members")).alias("_wrote"),
+                    (F.col("_voted") == F.col("members")).alias("_voted")))
+    voting = F.when(asked & (F.col("phase") == "submitting") & F.col("_wrote"), "voting").otherwise(F.col("phase"))
+    return (rounds.join(done, ["id", "group_id"], "left").withColumns({"old_phase": F.col("phase"), "phase": voting})
+            .withColumn("phase", F.when(asked & (F.col("phase") == "voting") & F.col("_voted"), "results")
+                        .otherwise(F.col("phase")))
+            .select(*rounds.columns, "old_phase"))
+
+
 def review_round_completion(rounds: DataFrame, group_members: DataFrame, reviews: DataFrame) -> DataFrame:
     """A review round is complete when every current member has a result; scores are summed
     over each member's earliest result."""

@@ -45,3 +45,27 @@ def profile_delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profiles whose deletion a group they created or a round they hold the truth in would refuse."""
     t = Tables(spark, data_dir)
     return M.profile_delete_blockers(t.profiles, t.game_groups, t.rounds)
+
+
+def word_delete_blockers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bank words whose deletion the rounds that use them would refuse."""
+    t = Tables(spark, data_dir)
+    return M.word_delete_blockers(t.words, t.rounds)
+
+
+def delete_profiles(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                    profile_ids: DataFrame | None = None) -> DataFrame:
+    """Delete accounts and what cascades from them; writes the decisions, the refusals and the new tables.
+
+    ``profile_ids`` has a column ``profile_id``; without it every profile is requested.
+    """
+    t = Tables(spark, data_dir)
+    tables = {name: t[name] for name in ("profiles", "game_groups", "group_members", "rounds", "submissions", "votes",
+                                         "review_completions")}
+    requested = t.profiles.select(F.col("id").alias("profile_id")) if profile_ids is None else profile_ids
+    out = output_dir(spark, "delete_profiles", out_dir)
+    judged = write(M.judge_deletes(requested, tables), out, "requests")
+    write(judged.filter(F.col("status") != "deleted").select("profile_id", "status"), out, "refused")
+    for name, df in M.delete_profiles(judged.filter(F.col("status") == "deleted"), tables).items():
+        write(df, out, name)
+    return judged

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import rounds as R
+from ..operators.scoring import advance_phases as advance
 from ..sources import Tables
 from .common import output_dir, write
 
@@ -50,3 +51,18 @@ def assign_truth_holders(spark: SparkSession, data_dir: str, out_dir: str | None
                .withColumn("truth_holder_id", F.coalesce("truth_holder_id", "_h")).drop("_h"))
     write(updated, out, "rounds")
     return holders
+
+
+def review_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each review round asks: the words of the rounds it covers, with their definitions."""
+    t = Tables(spark, data_dir)
+    return R.review_questions(t.rounds, t.words)
+
+
+def advance_phases(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Move word rounds on to the phase that their members' actions allow; writes the new rounds."""
+    t = Tables(spark, data_dir)
+    out = output_dir(spark, "advance_phases", out_dir)
+    moved = write(advance(t.rounds, t.group_members, t.submissions, t.votes), out, "phases")
+    write(moved.drop("old_phase"), out, "rounds")
+    return moved.select(F.col("id").alias("round_id"), "old_phase", F.col("phase").alias("new_phase"))
