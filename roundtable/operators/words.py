@@ -68,8 +68,17 @@ def seen_words(pairs: DataFrame, used: DataFrame, keep_words: bool = False) -> D
 
 
 def unseen_words(group_members: DataFrame, words: DataFrame, rounds: DataFrame) -> DataFrame:
-    """Per user: bank words met in any of their groups, and words never met."""
-    seen = seen_words(member_pairs(group_members), used_bank_words(rounds, words))
+    """Per user: bank words met in any of their groups, and words never met.
+
+    Users in one group take that group's count; only users in several need their word lists merged.
+    """
+    pairs, used = member_pairs(group_members), used_bank_words(rounds, words)
+    users = pairs.groupBy("user_id").agg(F.min("group_id").alias("group_id"), F.count(F.lit(1)).alias("_groups"))
+    counts = used.groupBy("group_id").agg(F.count(F.lit(1)).alias("_used"))
+    alone = (users.filter("_groups = 1").join(counts, "group_id", "left")
+             .select("user_id", F.coalesce("_used", F.lit(0)).alias("seen")))
+    several = pairs.join(users.filter("_groups > 1").select("user_id"), "user_id", "left_semi")
+    seen = alone.unionByName(seen_words(several, used).select("user_id", "seen"))
     return seen.select("user_id", "seen", (bank_size(words) - F.col("seen")).alias("unseen"))
 
 
