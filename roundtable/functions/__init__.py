@@ -3,6 +3,7 @@
 from .columns import (
     email_local_part,
     json_username,
+    on_days,
     seeded_hash,
     seeded_index,
     stable_uuid,
@@ -10,5 +11,5 @@ from .columns import (
 )
 from .positions import positions_within
 
-__all__ = ["email_local_part", "json_username", "seeded_hash", "seeded_index", "stable_uuid", "utc_day",
+__all__ = ["email_local_part", "json_username", "on_days", "seeded_hash", "seeded_index", "stable_uuid", "utc_day",
            "positions_within"]

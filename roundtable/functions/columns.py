@@ -20,6 +20,14 @@ def utc_midnight(day: str | Column) -> Column:
     return F.timestamp_micros(F.unix_date(day).cast("long") * F.lit(MICROS_PER_DAY))
 
 
+def on_days(ts: str | Column, first: str, last: str) -> Column:
+    """Is a timestamp on one of the UTC days ``first`` to ``last``?  It is compared with two fixed
+    instants, so Parquet can skip the row groups outside them."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return ((ts >= utc_midnight(F.lit(first).cast("date")))
+            & (ts < utc_midnight(F.date_add(F.lit(last).cast("date"), 1))))
+
+
 def seeded_hash(seed: int, *cols: str | Column) -> Column:
     """A 64-bit hash of the seed and the given columns; the same on every run and layout."""
     return F.xxhash64(F.lit(int(seed)).cast("long"), *[F.col(c) if isinstance(c, str) else c for c in cols])

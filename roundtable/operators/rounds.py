@@ -114,7 +114,8 @@ def review_questions(rounds: DataFrame, words: DataFrame) -> DataFrame:
     word is missing, is NULL.  Copies of a round or word under one id count as one.
     """
     asked = (rounds.filter(F.col("round_type") == "review")
-             .select(F.col("id").alias("review_id"), "group_id", F.posexplode("review_round_ids").alias("_at", "round_id")))
+             .select(F.col("id").alias("review_id"), "group_id",
+                     F.posexplode("review_round_ids").alias("_at", "round_id")))
     covered = rounds.groupBy(F.col("id").alias("round_id")).agg(F.min("word_id").alias("word_id"))
     bank = words.groupBy(F.col("id").alias("word_id")).agg(F.min(F.struct("word", "definition")).alias("_w"))
     return (asked.join(covered, "round_id", "left").join(bank, "word_id", "left")

@@ -185,7 +185,8 @@ def advance_phases(rounds: DataFrame, group_members: DataFrame, submissions: Dat
     acted = [_members_acting(rows, user, keys, group_members).groupBy("round_id", "group_id")
              .agg(F.count(F.lit(1)).alias(name))
              for rows, user, name in ((submissions, "user_id", "_wrote"), (votes, "voter_id", "_voted"))]
-    done = (acted[0].join(acted[1], ["round_id", "group_id"], "full").join(group_member_counts(group_members), "group_id")
+    done = (acted[0].join(acted[1], ["round_id", "group_id"], "full")
+            .join(group_member_counts(group_members), "group_id")
             .select(F.col("round_id").alias("id"), "group_id", (F.col("_wrote") == F.col("members")).alias("_wrote"),
                     (F.col("_voted") == F.col("members")).alias("_voted")))
     voting = F.when(asked & (F.col("phase") == "submitting") & F.col("_wrote"), "voting").otherwise(F.col("phase"))

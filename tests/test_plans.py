@@ -78,3 +78,10 @@ def test_operators_never_gather_rows_into_one_partition(plans):
             if "Exchange SinglePartition" in line:
                 child = lines[i + 1]
                 assert any(b in child for b in bounded), (name, child)
+
+
+def test_day_windows_reach_the_parquet_scan(spark, sf0001, capsys):
+    calls = Tables(spark, sf0001).api_calls
+    AN.approx_daily_active_users(spark, calls, "2026-10-01", "2026-12-29").explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(ts,.*LessThan\(ts,", plan)
