@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import quality as Q
+from ..operators.onboarding import provision_profiles
+from ..operators.rounds import backfill_round_date
+from ..operators.snapshot import FILL_ORDER, admit
+from ..session import shared_dir
 from ..sources import Tables
 from ..sources.schemas import GAME_TABLES
 from .common import output_dir, write
@@ -44,3 +51,23 @@ def integrity_audit(spark: SparkSession, data_dir: str, out_dir: str | None = No
     for name in GAME_TABLES:
         write(Q.clean_table(tables[name], name, violations), out, f"clean/{name}")
     return Q.violation_counts(violations)
+
+
+def valid_game_snapshot(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the game tables without the rows that the game database would refuse; return those rows.
+
+    New signups get their profiles first, and rounds without a type or date get the usual ones.
+    """
+    shared_dir(spark)
+    tables = _tables(spark, data_dir, with_signups=True)
+    out = output_dir(spark, "valid_game_snapshot", out_dir)
+    new = provision_profiles(tables["signups"], tables["profiles"]).filter("status = 'accepted'")
+    tables["profiles"] = tables["profiles"].unionByName(new.select("id", "username", "created_at"))
+    tables["rounds"] = backfill_round_date(tables["rounds"]).drop("backfilled").withColumn(
+        "round_type", F.coalesce("round_type", F.lit("word")))
+    filled, refused = {}, []
+    for name in FILL_ORDER:
+        accepted, rest = admit(tables[name], name, filled)
+        filled[name] = write(accepted, out, f"snapshot/{name}")
+        refused.append(rest)
+    return write(reduce(DataFrame.unionByName, refused), out, "refused")
