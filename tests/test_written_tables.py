@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roundtable.operators import access
 from roundtable.operators.calls import member_pairs
-from roundtable.plans import ingest, maintenance, rounds
+from roundtable.plans import ingest, maintenance, onboarding, progress, quality, rounds, words
 from roundtable.sources import Tables
 from roundtable.sources.tables import SchemaMismatchError
 
@@ -99,3 +99,81 @@ def test_members_of_the_same_groups_are_compared_once(spark):
         assert users.count() == people
         assert [tuple(r) for r in circles.collect()] == [([1, 2], people)]
         assert {r.co_members for r in access.co_members(rows).collect()} == {people - 1}
+
+
+def read_all(spark, folder):
+    return {p.name: spark.read.parquet(str(p)) for p in folder.iterdir()}
+
+
+def test_new_profiles_and_refused_signups(spark, data_dir, tmp_path):
+    decided = onboarding.provision_profiles(spark, data_dir, str(tmp_path))
+    left, before = read_all(spark, tmp_path), Tables(spark, data_dir).profiles
+    accepted = decided.filter("status = 'accepted'")
+    assert left["profiles"].columns == before.columns
+    assert left["profiles"].count() == before.count() + accepted.count()
+    assert left["rejected_signups"].count() == decided.count() - accepted.count() > 0
+    assert left["profiles"].join(accepted, "username").groupBy("username").count().filter("count > 1").isEmpty()
+
+
+def test_redeemed_invites_add_memberships(spark, data_dir, tmp_path):
+    decided = onboarding.redeem_invites(spark, data_dir, str(tmp_path))
+    left, before = read_all(spark, tmp_path), Tables(spark, data_dir).group_members
+    accepted = decided.filter("status = 'accepted'").count()
+    assert left["group_members"].columns == before.columns
+    assert left["group_members"].count() == before.count() + accepted and accepted > 0
+
+
+def test_every_completion_call_counts_or_has_a_reason(spark, data_dir, tmp_path):
+    progress.complete_challenges(spark, data_dir, str(tmp_path))
+    left = read_all(spark, tmp_path)
+    counted = progress.first_completion_per_day(spark, data_dir).select("call_id")
+    ids = counted.unionByName(left["rejected_calls"].select("call_id")).unionByName(
+        left["ignored_calls"].select("call_id"))
+    every = progress.resolve_rounds(spark, data_dir).select("call_id")
+    assert sorted(r[0] for r in ids.collect()) == sorted(r[0] for r in every.collect())
+
+
+def test_calls_of_strangers_are_written(spark, data_dir, tmp_path):
+    decided = progress.check_membership(spark, data_dir, str(tmp_path))
+    refused = spark.read.parquet(str(tmp_path / "rejected_calls"))
+    assert refused.count() == decided.filter("NOT accepted").count() > 0
+
+
+def test_clean_tables_hold_no_quarantined_row(spark, data_dir, tmp_path):
+    counts = quality.integrity_audit(spark, data_dir, str(tmp_path))
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine"))
+    assert counts.agg(F.sum("violations")).first()[0] == quarantine.count() > 0
+    for name, df in read_all(spark, tmp_path / "clean").items():
+        before, first = Tables(spark, data_dir)[name], df.columns[0]
+        bad = quarantine.filter(F.col("table_name") == name).select(F.col("row_id").alias(first)).distinct()
+        assert df.columns == before.columns and df.join(bad, first, "left_semi").isEmpty(), name
+        good = before.filter(F.col(first).isNotNull()).join(bad, first, "left_anti")
+        assert df.count() == good.count(), name
+
+
+def test_round_jobs_keep_every_round(spark, data_dir, tmp_path):
+    t = Tables(spark, data_dir)
+    rounds.backfill_round_date(spark, data_dir, str(tmp_path / "dates"))
+    dated = read_all(spark, tmp_path / "dates")
+    assert dated["rounds"].filter("round_date IS NULL").isEmpty() and dated["rounds"].columns == t.rounds.columns
+    assert dated["rounds"].count() + dated["violations"].count() == t.rounds.count()
+    holders = rounds.assign_truth_holders(spark, data_dir, str(tmp_path / "holders"))
+    held = spark.read.parquet(str(tmp_path / "holders" / "rounds"))
+    assert held.count() == t.rounds.count() and sorted(held.columns) == sorted(t.rounds.columns)
+    drawn = holders.filter("truth_holder_id IS NOT NULL").select(F.col("round_id").alias("id"))
+    assert held.join(drawn, "id", "left_semi").filter("truth_holder_id IS NULL").isEmpty()
+
+
+def test_loaded_words_are_unique(spark, data_dir, tmp_path):
+    words.load_word_bank(spark, data_dir, str(tmp_path))
+    left = read_all(spark, tmp_path)
+    assert left["words"].groupBy("word").count().filter("count > 1").isEmpty()
+    assert left["words"].count() + left["refused_words"].count() == Tables(spark, data_dir).words.count()
+
+
+def test_purged_groups_leave_no_trace(spark, data_dir, tmp_path):
+    result = {r.table_name: r for r in maintenance.purge_empty_groups(spark, data_dir, str(tmp_path)).collect()}
+    left = read_all(spark, tmp_path)
+    assert {name: df.count() for name, df in left.items()} == {name: r.remaining for name, r in result.items()}
+    gone = Tables(spark, data_dir).game_groups.select("id").join(left["game_groups"], "id", "left_anti")
+    assert left["rounds"].join(gone, F.col("group_id") == gone["id"], "left_semi").isEmpty()
