@@ -3,7 +3,7 @@
 Parquet enforces neither defaults nor generated keys, so an insert states them here: a
 column the new rows do not carry takes its declared default, a column they carry keeps
 its value even when that value is NULL, and a missing surrogate key is numbered after
-the largest stored one.
+the largest stored one, or below all of them where too few numbers are left.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from ..functions import positions_within
 from ..sources.schemas import DEFAULTS, SCHEMAS
 
+LARGEST = (1 << 63) - 1  # of bigint
+
 
 def _default(value: object, now: Column, today: Column) -> Column:
     if value == "now":
@@ -57,17 +59,21 @@ def append_with_defaults(table: DataFrame, rows: DataFrame, name: str, now: dt.d
     """Insert ``rows`` into ``table`` (a stored snapshot of table ``name``).
 
     Returns ``(new_table, inserted)``.  When the table has a surrogate ``id_col`` and the
-    new rows do not carry it, the inserted rows are numbered ``max(id) + 1`` onwards.  The
+    new rows do not carry it, the inserted rows are numbered ``max(id) + 1`` onwards.  If
+    that passes the largest bigint, they are numbered from -1 or the smallest id down.  The
     numbering comes from per-bucket counts (``positions_within``), never from one task
     sorting every new row.
     """
     schema = SCHEMAS[name]
     filled = with_defaults(rows, name, now, today)
     if id_col in schema.fieldNames() and id_col not in rows.columns:
-        start = table.select(F.coalesce(F.max(id_col), F.lit(0)).cast("long")).scalar()
+        zero = F.lit(0).cast("long")
+        top = table.select(F.greatest(F.max(id_col), zero)).scalar()
+        bottom = table.select(F.least(F.min(id_col), zero)).scalar()
         if not rows.columns:
             raise ValueError("new rows need at least one column to be numbered by")
         numbered = positions_within(filled, [], list(rows.columns), position="_pos", size="_n")
-        filled = numbered.withColumn(id_col, start + F.col("_pos") + 1)
+        filled = numbered.withColumn(id_col, F.when(F.col("_n") <= F.lit(LARGEST) - top, top + F.col("_pos") + 1)
+                                     .otherwise(bottom - F.col("_pos") - 1))
     inserted = filled.select(*schema.fieldNames())
     return table.select(*schema.fieldNames()).unionByName(inserted), inserted

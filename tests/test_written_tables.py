@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from roundtable.operators import access
 from roundtable.operators.calls import member_pairs
+from roundtable.operators.tables import LARGEST, append_with_defaults
 from roundtable.plans import ingest, maintenance, onboarding, progress, quality, rounds, words
 from roundtable.sources import Tables
 from roundtable.sources.tables import SchemaMismatchError
@@ -177,3 +178,13 @@ def test_purged_groups_leave_no_trace(spark, data_dir, tmp_path):
     assert {name: df.count() for name, df in left.items()} == {name: r.remaining for name, r in result.items()}
     gone = Tables(spark, data_dir).game_groups.select("id").join(left["game_groups"], "id", "left_anti")
     assert left["rounds"].join(gone, F.col("group_id") == gone["id"], "left_semi").isEmpty()
+
+
+@pytest.mark.parametrize("stored, want", [
+    ([], {1, 2, 3}), ([5, 9], {10, 11, 12}), ([5, LARGEST - 3], {LARGEST - 2, LARGEST - 1, LARGEST}),
+    ([5, LARGEST - 2], {-1, -2, -3}), ([-7, LARGEST], {-8, -9, -10})])
+def test_new_ids_are_free_at_the_end_of_the_range(spark, stored, want):
+    table = spark.createDataFrame([(i, f"w{i}", "meaning", None) for i in stored],
+                                  "id long, word string, definition string, example_sentence string")
+    rows = spark.createDataFrame([("a",), ("b",), ("c",)], "word string")
+    assert {r.id for r in append_with_defaults(table, rows, "words")[1].collect()} == want
