@@ -2,6 +2,9 @@
 
 Each stage takes the documents that the one before kept and returns those that it keeps, with the
 columns of ``documents``.  The last stage adds each document's shard.
+
+Stages tell rows apart by a key of their own, so rows that share a ``doc_id`` or have none are
+judged one by one.
 """
 
 from __future__ import annotations
@@ -15,30 +18,46 @@ from roundtable.llm.near_duplicates import near_duplicates
 from roundtable.llm.quality import grade_documents, train_grades
 from roundtable.llm.queries import graded
 from roundtable.llm.sharding import shard_of
+from roundtable.llm.text import written
 from roundtable.session import new_output_dir
 
 SHARDS = 24
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` less the rows whose id is in ``ids``; rows without an id stay."""
-    return docs.join(ids.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+KEY = "_row"
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key for every row, stored so that each reading sees the same keys."""
+    return written(docs.withColumn(KEY, F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``rows`` less those whose key is in ``keys``, without the key."""
+    return rows.join(keys.select(KEY).distinct(), KEY, "left_anti").select([c for c in rows.columns if c != KEY])
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Reject toxic and poor documents, as learned from the labelled ones."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    return _without(docs, grade_documents(docs, train_grades(docs, graded(labels))).filter(~F.col("accepted")))
+    rows = _keyed(docs)
+    grades = grade_documents(rows, train_grades(rows, graded(labels)), id_col=KEY)
+    return _without(rows, grades.filter(~F.col("accepted")))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of near-copies, the one with the smallest id."""
-    return _without(docs, near_duplicates(docs).filter(~F.col("kept")))
+    rows = _keyed(docs)
+    found = near_duplicates(rows, id_col=KEY).select(KEY, "component_id")
+    first = (found.join(rows.select(KEY, "doc_id"), KEY).groupBy("component_id")
+             .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", KEY))[KEY].alias(KEY)))
+    return rows.join(first.select(KEY), KEY, "left_semi").select(docs.columns)
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, find_contained(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")))
+    rows = _keyed(docs)
+    return _without(rows, find_contained(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=KEY))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,20 +66,23 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     A document appears once for each time that the mix takes it.  The one document per source
     at which its target is reached is cut there.
     """
-    takes = (mix_sources(docs).filter("words > 0").groupBy("doc_id", "number", "row", "size", "pass")
+    rows = _keyed(docs)
+    # Drawn by content, so that the mix does not depend on how the rows are stored.
+    drawn = rows.withColumn("_draw", F.xxhash64("doc_id", "text"))
+    takes = (mix_sources(drawn, id_col=KEY, draw_col="_draw").filter("words > 0").groupBy(KEY, "size", "pass")
              .agg(F.sum("words").alias("_words"))
-             .select(F.col("doc_id").alias("_id"), F.when(F.col("_words") < F.col("size"), F.col("_words")).alias("_cut")))
+             .select(KEY, F.when(F.col("_words") < F.col("size"), F.col("_words")).alias("_cut")))
     spaced = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     cut = F.concat_ws("", F.slice(spaced, F.lit(1), F.col("_cut").cast("int")))
     text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(cut)
     length = F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.char_length(cut))
-    return (docs.join(takes, F.col("doc_id").eqNullSafe(F.col("_id")))
+    return (rows.join(takes, KEY)
             .withColumns({"text": text, "n_chars": length.cast("long")}).select(docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add the shard that each document belongs to."""
-    return docs.withColumn("shard", shard_of(F.col("doc_id"), [1.0] * SHARDS))
+    """Add the shard that each document belongs to, by its text if it has no id."""
+    return docs.withColumn("shard", shard_of(F.coalesce("doc_id", F.xxhash64("text")), [1.0] * SHARDS))
 
 
 STAGES = [("quality", keep_good), ("near-duplicates", drop_copies), ("decontamination", drop_leaks), ("mix", mix),

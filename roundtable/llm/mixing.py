@@ -90,7 +90,8 @@ def schedule(uses: DataFrame) -> DataFrame:
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
-                weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0) -> DataFrame:
+                weights: tuple[float, ...] = WEIGHTS, share: float = 1.5, most: float = 2.0,
+                draw_col: str | None = None) -> DataFrame:
     """Schedule the mix: one row per document part and slot.
 
     Returns ``(id_col, number, row, size, source_size, target, pass, slot, first_word, words)``:
@@ -99,10 +100,12 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     apart rows that share an id.  ``pass``
     counts the times that the source was started over.  Documents that the mix does not take,
     and those without words, have one row with 0 words and no slot.  Each source's words add
-    up to its target, rounded, and no document is taken more than ``most`` times.
+    up to its target, rounded, and no document is taken more than ``most`` times.  Documents are
+    shuffled by ``draw_col``, or by their id without one.
     """
+    own = [F.col(draw_col).alias("own")] if draw_col else []
     sized = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.coalesce(
-        F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size")), "mix-sizes")
+        F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"), *own), "mix-sizes")
     size = F.col("source_size")
     want = F.round("target").cast("long")
     passes = F.when(size > 0, F.floor(want / size)).otherwise(0)
@@ -112,7 +115,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         "uses", F.col("passes") * F.col("blocks") + F.ceil(F.col("rest") / BLOCK))
     plan = written(plan, "mix-sources")
 
-    draw = F.xxhash64(F.lit("line"), "id", "size")
+    draw = F.xxhash64(F.lit("line"), "own" if draw_col else "id", "size")
     rows = (sized.join(plan.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
             .withColumns({"draw": draw, "bucket": F.shiftrightunsigned(draw, 52)}))
     inside = Window.partitionBy("number", "bucket").orderBy("draw", "id", "size")
