@@ -5,7 +5,8 @@ adjusted for the share of link text.  The node whose children have the largest d
 holds the article; the smallest density on its path up to the body is the threshold that
 further parts of the article beside that path have to reach.  Elements whose tag, role or
 class says that they are not part of an article (menus, adverts, forms, comments, ...) are
-taken out first.
+taken out first.  A form, or an element with such a class, that holds most of the page's text
+is a wrapper around the page and stays.
 """
 
 from __future__ import annotations
@@ -29,20 +30,22 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _BLOCK = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section
     summary table tbody td tfoot th thead tr ul""".split())
-_CONTAINER = frozenset("article blockquote body center details div fieldset figure main section td".split())
+_CONTAINER = frozenset("article blockquote body center details div fieldset figure form main section td".split())
 _HEADING = frozenset("h1 h2 h3 h4 h5 h6".split())
 # A start tag closes an open element of the first set unless one of the second set lies between.
 _CLOSES = {name: ({"p"}, {"button", "td", "th", "caption", "table"}) for name in _BLOCK - {"caption", "td", "th", "tr"}}
 _CLOSES |= {"li": ({"li", "p"}, {"ul", "ol", "menu", "dir"}), "dt": ({"dt", "dd", "p"}, {"dl"}),
             "dd": ({"dt", "dd", "p"}, {"dl"}), "td": ({"td", "th"}, {"table"}), "th": ({"td", "th"}, {"table"}),
             "tr": ({"tr", "td", "th"}, {"table"}), "option": ({"option"}, {"select"})}
-_APART = frozenset("nav footer aside form button select dialog menu svg canvas object video audio".split())
-_ROLES = frozenset("navigation banner contentinfo complementary search form alert alertdialog dialog menu".split())
+_APART = frozenset("nav footer aside button select dialog menu svg canvas object video audio".split())
+_ROLES = frozenset("navigation banner contentinfo complementary search alert alertdialog dialog menu".split())
 _MARKS = frozenset("""ad ads adv advert adverts advertisement adsense sponsor sponsored promo promotion sidebar comment
     comments disqus discussion replies reply respond cookie cookies consent gdpr notice notices popup modal overlay
     newsletter subscribe subscription paywall share sharing social related recommended breadcrumb breadcrumbs menu nav
     navbar navigation navigations footer masthead toolbar widget widgets pagination pager login signup skip banner
     banners""".split())
+# Visitors may write more than the article has, so these go however long they are.
+_VISITORS = frozenset("comment comments disqus discussion replies".split())
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -51,16 +54,19 @@ def _attributes(text: str) -> dict[str, str]:
 
 
 def _apart(name: str, attributes: dict[str, str]) -> int:
-    """How surely an element is no part of an article: 2 by its tag, 1 by its names, else 0."""
+    """How surely an element is no part of an article: 3 by its tag, 2 as visitors' comments,
+    1 by its other names or as a form, else 0."""
     if name in _APART or "hidden" in attributes or attributes.get("aria-hidden") == "true" \
             or attributes.get("role", "").lower() in _ROLES or _HIDDEN.search(attributes.get("style", "")):
-        return 2
+        return 3
     if name == "main":
         return 0
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
+    if not _VISITORS.isdisjoint(names):
+        return 2
     if name != "article":
         names = [part for x in names for part in re.split(r"[^a-z]+", x)]
-    return int(not _MARKS.isdisjoint(names))
+    return int(name == "form" or attributes.get("role", "").lower() == "form" or not _MARKS.isdisjoint(names))
 
 
 def main_text(page: str) -> str:
@@ -117,11 +123,22 @@ def main_text(page: str) -> str:
     holds = [False] * n  # an article or the page's main part lies inside
     for i in range(n - 1, 0, -1):
         holds[parents[i]] |= holds[i] or tags[i] in ("article", "main")
-    within, gone = [False] * n, [False] * n
+    elsewhere = holds[0]  # then no other element can be the wrapper
+    sure = [False] * n
+    for i in range(1, n):
+        sure[i] = sure[parents[i]] or apart[i] == 3 or (apart[i] == 2 and not holds[i])
+    plain = [0] * n  # text that is neither a link nor surely apart
+    for i, _, text in pieces:
+        plain[i] += len(text.strip()) * (not links[i] and not sure[i])
+    for i in range(n - 1, 0, -1):
+        plain[parents[i]] += plain[i]
+    within, gone, form = [False] * n, [False] * n, [False] * n
     for i in range(1, n):
         up = parents[i]
+        form[i] = form[up] or tags[i] == "form"
         within[i] = within[up] or tags[i] in ("article", "main")
-        gone[i] = gone[up] or apart[i] == 2 or (apart[i] == 1 and not holds[i])
+        gone[i] = (gone[up] or sure[i] or (form[i] and tags[i] == "label")
+                   or (apart[i] == 1 and not holds[i] and (2 * plain[i] <= plain[0] or elsewhere)))
         # The header of a page goes; of an article's own header the headings stay.
         if tags[i] == "header" and not within[i] and not holds[i]:
             gone[i] = True
