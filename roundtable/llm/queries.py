@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from .decontamination import find_contained
 from .embedding_duplicates import near_duplicate_vectors
 from .html_text import extract_main_text
+from .importance_sampling import resample
 from .language_id import identify_languages, train_languages
 from .language_model import corpus_counts, score_texts
 from .licences import find_licences, train_licences
+from .merkle_manifest import digest, fold, prove, siblings_digest
 from .mixing import mix_sources
 from .near_duplicates import near_duplicates
 from .quality import grade_documents, train_grades
+from .repeated_passages import remove_repeats
 from .sharding import assign_shards
 
 
@@ -90,3 +93,29 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents, by family."""
     docs = _table(spark, data_dir, "documents")
     return find_licences(docs, train_licences(docs))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weight and score of every document, and the rank of the tenth drawn to resemble the benchmark."""
+    return resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest tree over all documents by language, and a check that finds documents changed since.
+
+    For the check, one document in seven counts as changed: its length is one more than stored.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    docs = _table(spark, data_dir, "documents").withColumn("leaf", digest(*fields))
+    seen = F.when(changed, digest(*fields[:3], F.col("n_chars") + 1, "text")).otherwise(F.col("leaf"))
+    proven = prove(docs.select("doc_id", "lang", "leaf", seen.alias("seen")), "lang", "doc_id")
+    return (proven.select("doc_id", "leaf", "subroot", "root", siblings_digest().alias("proof_sha256"),
+                          fold("seen").alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def unrepeated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats elsewhere, and the digest of what is left without that."""
+    return (remove_repeats(_table(spark, data_dir, "documents"))
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")))

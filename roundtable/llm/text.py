@@ -97,6 +97,13 @@ def hash_spans(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarr
     return mix(out)
 
 
+def hash_grams(data: np.ndarray, width: int) -> np.ndarray:
+    """Hashes of all ``width``-byte strings of at most ``SEGMENT`` bytes, with A-Z folded to lower case."""
+    total = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_CODES[data] * _POWER[:len(data)], out=total[1:])
+    return mix((total[width:] - total[:-width]) * _UNPOWER[:max(0, len(data) - width + 1)])
+
+
 def hash_words(column: pa.Array, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words of the column in order, and the n+1 row offsets into them."""
     data, offsets = utf8(column)
