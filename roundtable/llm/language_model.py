@@ -26,7 +26,7 @@ from .text import hash_words, slices, utf8, written
 DEPTH = 5
 SPLIT = 3
 RESOLUTION = 1 << 22  # words and bytes in context that hold less of the corpus are joined, not broadcast
-CHUNK = 1 << 22  # bytes of text handled at a time
+CHUNK = 1 << 19  # bytes of text handled at a time
 TREE = 1 << 19  # bytes in context weighted at a time
 CACHE_BITS = 21
 _LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -95,7 +95,7 @@ def corpus_counts(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Counts of words (by hash) and of bytes in context over all rows: ``(kind, key, n)``."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, bytes_ = _Tally(), _Tally()
-        for batch in slices(batches, 0):
+        for batch in slices(batches, 0, CHUNK):
             words.add(hash_words(batch.column(0))[0])
             for _, _, keys, _ in contexts(batch.column(0)):
                 bytes_.add(keys)
@@ -337,7 +337,7 @@ def score_texts(docs: DataFrame, counts: DataFrame, id_col: str = "doc_id", text
         usual_keys, usual_scores, keys, n = shared.value
         score = _lookup(usual_keys, usual_scores)
         logs = np.append(np.log10(n + 1.0), 0.0)
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", CHUNK):
             hashes, rows = hash_words(batch.column("text"))
             hashes = hashes.view(np.int64)
             at = np.searchsorted(keys, hashes)

@@ -86,7 +86,8 @@ def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Model and baseline score of every document, learned from six sevenths of them."""
     docs = _table(spark, data_dir, "documents")
     held_out = _remainder(7) == 2
-    return score_texts(docs, corpus_counts(docs.filter(~held_out))).withColumn("held_out", held_out)
+    scores = score_texts(docs, corpus_counts(docs.filter(~held_out)))
+    return scores.select("doc_id", held_out.alias("held_out"), *[c for c in scores.columns if c != "doc_id"])
 
 
 def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
