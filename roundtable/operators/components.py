@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ..session import new_output_dir
 
 
-def _written(df: DataFrame, root: str) -> DataFrame:
+def written(df: DataFrame, root: str) -> DataFrame:
     """``df`` cut from its lineage by a written copy in the shared folder."""
     path = f"{root}/{uuid.uuid4().hex}"
     df.write.parquet(path)
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     root = new_output_dir(edges.sparkSession, "components")
     u, v = F.col(a), F.col(b)
-    now = _written(edges.filter(u.isNotNull() & v.isNotNull() & (u != v))
+    now = written(edges.filter(u.isNotNull() & v.isNotNull() & (u != v))
                    .select(F.greatest(u, v).alias("u"), F.least(u, v).alias("v")).distinct(), root)
     state = _state(now)
     while True:
@@ -48,12 +48,12 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
                  .select(F.col("v").alias("u"), F.col("m").alias("v")))
         # Vertices that lose their only link to a smaller vertex keep it through their minimum.
         large = large.unionByName(low.filter(F.col("m") < F.col("u")).select("u", F.col("m").alias("v"))).distinct()
-        large = _written(large, root)
+        large = written(large, root)
         low = large.groupBy("u").agg(F.min("v").alias("m"))
         small = (large.join(low, "u").filter(F.col("v") != F.col("m"))
                  .select(F.col("v").alias("u"), F.col("m").alias("v"))
                  .unionByName(low.select("u", F.col("m").alias("v"))).distinct())
-        now = _written(small, root)
+        now = written(small, root)
         before, state = state, _state(now)
         if state == before:
             break
