@@ -63,7 +63,7 @@ def is_too_late(ts: str = "ts", received_at: str = "received_at", days: int = LA
     return F.col(received_at) >= utc_midnight(F.date_add(utc_day(ts), days))
 
 
-def _last_meta(spark: SparkSession, out_dir: str, batch_id: int) -> dict:
+def _last_meta(spark: SparkSession, out_dir: str, batch_id: int | None) -> dict:
     meta = read_batches(spark, os.path.join(out_dir, "meta"), META_SCHEMA, before=batch_id)
     row = meta.orderBy(F.col(BATCH).desc()).limit(1).collect()
     if not row:
@@ -91,8 +91,8 @@ def _current(registry: DataFrame, superseded: DataFrame) -> DataFrame:
             .filter(F.col("_sup").isNull() | (F.col(BATCH) >= F.col("_sup"))).drop("_sup"))
 
 
-def _registry(spark: SparkSession, out_dir: str, before: int) -> DataFrame:
-    """Registered calls of batches before ``before``, without superseded entries."""
+def _registry(spark: SparkSession, out_dir: str, before: int | None) -> DataFrame:
+    """Registered calls of batches before ``before``, or of all, without superseded entries."""
     rows = read_batches(spark, os.path.join(out_dir, "registry"), REGISTRY_SCHEMA, before=before,
                         partition_schema=DAY_PARTITION)
     return _current(rows, read_batches(spark, os.path.join(out_dir, "superseded"), SUPERSEDED_SCHEMA,
@@ -124,19 +124,16 @@ def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_mem
                .withColumn("status", F.coalesce("status", F.lit("too_late")))
                .withColumn("day", utc_day("ts")).persist())
     # The registry carries every decided call with its status; rejected calls are read
-    # from it, and too-late calls also go to their own side output when a batch has any.
+    # from it, and too-late calls also go to their own side output.
     write_batch(decided.select(*REGISTRY_SCHEMA.fieldNames(), "day"), os.path.join(out_dir, "registry"), batch_id,
                 ["day"])
     reopens = (F.col("status") == "ok") & (F.col("day") <= F.lit(closed)) if closed is not None else F.lit(False)
-    seen, any_replaced, any_reopened, any_late = decided.agg(
-        F.max("received_at"), F.max(F.col("_replaces").cast("int")), F.max(reopens.cast("int")),
-        F.max((F.col("status") == "too_late").cast("int"))).collect()[0]
-    if any_late:
-        write_batch(decided.filter(F.col("status") == "too_late").withColumn("reason", F.col("status"))
-                    .select(*DROPPED_SCHEMA.fieldNames()), os.path.join(out_dir, "dropped_calls"), batch_id)
+    seen, any_replaced, any_reopened = decided.agg(
+        F.max("received_at"), F.max(F.col("_replaces").cast("int")), F.max(reopens.cast("int"))).collect()[0]
+    write_batch(decided.filter(F.col("status") == "too_late").withColumn("reason", F.col("status"))
+                .select(*DROPPED_SCHEMA.fieldNames()), os.path.join(out_dir, "dropped_calls"), batch_id)
     replaced = decided.filter(F.col("_replaces")).select("call_id")
-    if any_replaced:
-        write_batch(replaced, os.path.join(out_dir, "superseded"), batch_id)
+    write_batch(replaced, os.path.join(out_dir, "superseded"), batch_id)
 
     reopened = None
     if closed is not None and (any_reopened or any_replaced):
@@ -192,9 +189,9 @@ def start_progress_stream(spark: SparkSession, source_dir: str, rounds: DataFram
 
 def read_progress(spark: SparkSession, out_dir: str) -> DataFrame:
     """Current progress: the last closed-day snapshot with the still open days folded in."""
-    meta = _last_meta(spark, out_dir, 1 << 62)
+    meta = _last_meta(spark, out_dir, None)
     prior = _snapshot(spark, out_dir, meta["progress_batch"])
-    counted = _counted(_registry(spark, out_dir, 1 << 62))
+    counted = _counted(_registry(spark, out_dir, None))
     if meta["closed_through"] is not None:
         counted = counted.filter(F.col("day") > F.lit(meta["closed_through"]))
     folded = P.fold_progress(_day_candidates(counted), prior)
@@ -211,5 +208,5 @@ def read_dropped_calls(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def read_rejected_calls(spark: SparkSession, out_dir: str) -> DataFrame:
     """Timely completion calls refused as coming from a non-member or naming an unknown round."""
-    return (_registry(spark, out_dir, 1 << 62).filter(~F.col("status").isin("ok", "too_late"))
+    return (_registry(spark, out_dir, None).filter(~F.col("status").isin("ok", "too_late"))
             .select("call_id", "group_id", "round_id", "ts", F.col("status").alias("reason")))

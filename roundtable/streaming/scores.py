@@ -6,14 +6,15 @@ voter) pair, so a micro-batch sees only the pairs it touched and whether their c
 vote is new, replaced by an earlier one, or unchanged.  Changes are recorded in two
 tables:
 
-* ``winners`` -- append-only, the counted vote of every pair whose vote changed; a
-  pair's counted vote is its row from the latest batch;
-* ``ledger``  -- signed score changes per (group, user): the new vote's points added, the
-  replaced vote's points taken back (the replaced vote is looked up only for pairs that
-  had one, which is rare).
-
-Current totals are the ledger summed per (group, user), plus a zero row for every
-member without points, which is exactly what the batch score totals report.
+* ``winners`` -- the counted vote of every pair whose vote changed; a pair's counted vote is
+  its row from the latest batch;
+* ``totals``  -- the scores table: fools and right guesses per (group, user) as they stand.  It is
+  partitioned into buckets of (group, user).  A batch reads the buckets of the players whose score
+  it changes and writes their new totals; a player's total is the row from the latest batch.
+
+A new vote adds its points and the vote it replaces takes them back; that vote is looked up only
+for pairs that had one, which is rare.  The scores table can be read after every batch and then
+equals the batch job over the votes delivered so far.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
 
 from ..operators.scoring import FOOL_POINTS, GUESS_POINTS, score_rows, score_votes
 from ..sources.schemas import SCHEMAS
@@ -33,8 +34,11 @@ PAIR = ["round_id", "voter_id"]
 WINNER_SCHEMA = StructType([StructField("round_id", LongType()), StructField("voter_id", LongType()),
                             StructField("id", LongType()), StructField("created_at", TimestampType()),
                             StructField("submission_id", LongType())])
-LEDGER_SCHEMA = StructType([StructField("group_id", LongType()), StructField("user_id", LongType()),
-                            StructField("fools", LongType()), StructField("correct_guesses", LongType())])
+PLAYER = ["group_id", "user_id"]
+TOTAL_SCHEMA = StructType([StructField("group_id", LongType()), StructField("user_id", LongType()),
+                           StructField("fools", LongType()), StructField("correct_guesses", LongType())])
+BUCKET = StructType([StructField("bucket", IntegerType())])
+BUCKETS = 64
 
 
 def first_votes(stream: DataFrame) -> DataFrame:
@@ -50,6 +54,12 @@ def _signed(votes: DataFrame, submissions: DataFrame, rounds: DataFrame, sign: i
                        (F.col("correct_guesses") * sign).alias("correct_guesses"))
 
 
+def latest_totals(rows: DataFrame) -> DataFrame:
+    """Each player's row from the latest batch."""
+    last = F.max(F.struct(BATCH, "fools", "correct_guesses")).alias("_t")
+    return rows.groupBy(*PLAYER, "bucket").agg(last).select(*PLAYER, "_t.fools", "_t.correct_guesses", "bucket", f"_t.{BATCH}")
+
+
 def score_batch(batch: DataFrame, batch_id: int, submissions: DataFrame, rounds: DataFrame, out_dir: str) -> None:
     spark = batch.sparkSession
     changed = changed_copies(batch, PAIR, ["created_at", "id", "submission_id"]).persist()
@@ -63,10 +73,16 @@ def score_batch(batch: DataFrame, batch_id: int, submissions: DataFrame, rounds:
         previous = (earlier.withColumn("_last", F.max(BATCH).over(last)).filter(F.col(BATCH) == F.col("_last"))
                     .select(*WINNER_SCHEMA.fieldNames()))
         ledger = ledger.unionByName(_signed(previous, submissions, rounds, -1))
-    ledger = (ledger.groupBy("group_id", "user_id")
-              .agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses"))
-              .filter((F.col("fools") != 0) | (F.col("correct_guesses") != 0)))
-    write_batch(ledger, os.path.join(out_dir, "ledger"), batch_id)
+    bucket = F.pmod(F.xxhash64(*PLAYER), F.lit(BUCKETS)).cast("int")
+    ledger = (ledger.groupBy(*PLAYER).agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses"))
+              .filter((F.col("fools") != 0) | (F.col("correct_guesses") != 0)).withColumn("bucket", bucket)).persist()
+    touched = [r.bucket for r in ledger.select("bucket").distinct().collect()]
+    path = os.path.join(out_dir, "totals")
+    before = latest_totals(read_batches(spark, path, TOTAL_SCHEMA, batch_id, BUCKET).filter(F.col("bucket").isin(touched)))
+    totals = (before.select(*ledger.columns).join(ledger.select(*PLAYER), PLAYER, "left_semi").unionByName(ledger)
+              .groupBy(*PLAYER, "bucket").agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses")))
+    write_batch(totals, path, batch_id, ["bucket"], latest_totals)
+    ledger.unpersist()
     changed.unpersist()
 
 
@@ -81,12 +97,12 @@ def start_score_stream(spark: SparkSession, source_dir: str, submissions: DataFr
 
 def read_score_totals(spark: SparkSession, out_dir: str, group_members: DataFrame) -> DataFrame:
     """Current totals per (group, user); members without points get zeros."""
-    ledger = read_batches(spark, os.path.join(out_dir, "ledger"), LEDGER_SCHEMA).drop("batch_id")
+    stored = latest_totals(read_batches(spark, os.path.join(out_dir, "totals"), TOTAL_SCHEMA, partition_schema=BUCKET))
     zero = F.lit(0).cast("long")
     members = (group_members.filter(F.col("group_id").isNotNull() & F.col("user_id").isNotNull())
                .select("group_id", "user_id", zero.alias("fools"), zero.alias("correct_guesses"),
                        F.lit(1).alias("_member")))
-    totals = (ledger.withColumn("_member", F.lit(0)).unionByName(members)
+    totals = (stored.select(*TOTAL_SCHEMA.fieldNames(), F.lit(0).alias("_member")).unionByName(members)
               .groupBy("group_id", "user_id")
               .agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses"),
                    F.max("_member").alias("_member"))

@@ -4,6 +4,9 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
 from roundtable.operators import calls as C
 from roundtable.operators import onboarding as O
 from roundtable.operators import progress as P
@@ -11,6 +14,7 @@ from roundtable.operators import scoring as SC
 from roundtable.plans.ingest import clean_calls
 from roundtable.sources.schemas import SCHEMAS
 from roundtable.streaming import calls as S_calls
+from roundtable.streaming import common
 from roundtable.streaming import profiles as S_profiles
 from roundtable.streaming import progress as S_progress
 from roundtable.streaming import scores as S_scores
@@ -22,6 +26,12 @@ def _h(hours):
     return T0 + dt.timedelta(hours=hours)
 
 
+@pytest.fixture(autouse=True, params=[8, 2])
+def fanout(request, monkeypatch):
+    """Streams as they start, and with old batches merged at every second one."""
+    monkeypatch.setattr(common, "FANOUT", request.param)
+
+
 def _feed(spark, table, chunks, start):
     """Land each chunk of rows as one file and run the stream after each (a restart)."""
     root = tempfile.mkdtemp(prefix="feed-")
@@ -173,3 +183,60 @@ def test_score_stream_replaces_a_vote_by_an_earlier_one(spark):
     assert _rows(got) == _rows(want)
     by_user = {r.user_id: (r.fools, r.correct_guesses) for r in got.collect()}
     assert by_user == {7: (0, 0), 8: (0, 1), 9: (0, 1)}
+
+
+def test_scores_are_readable_after_every_batch(spark):
+    members = spark.createDataFrame([(i, 10, u, None) for i, u in enumerate((7, 8, 9))], SCHEMAS["group_members"])
+    rounds = spark.createDataFrame([(100 + i, 10, 1, 7, "results", T0, "word", T0.date(), None) for i in range(5)],
+                                   SCHEMAS["rounds"])
+    subs = spark.createDataFrame([(500 + 10 * i + u, 100 + i, u, "text", u == 7, T0) for i in range(5) for u in (7, 8, 9)],
+                                 SCHEMAS["submissions"])
+    # Voter 9 is first fooled in each round; an earlier vote for the truth arrives a batch later.
+    chunks = [[_vote(i, 100 + i, 9, 508 + 10 * i, 5), _vote(20 + i, 99 + i, 9, 497 + 10 * i, 1)] for i in range(5)]
+    seen = []
+
+    def run(src, out, ck):
+        query = S_scores.start_score_stream(spark, src, subs, rounds, out, ck, {"availableNow": True}, 1)
+        query.awaitTermination()
+        votes = spark.createDataFrame([r for ch in chunks[:len(seen) + 1] for r in ch], SCHEMAS["votes"])
+        want = SC.score_totals(SC.counted_votes(votes, subs, rounds), members)
+        seen.append(_rows(S_scores.read_score_totals(spark, out, members)) == _rows(want))
+        return query
+    _feed(spark, "votes", chunks, run)
+    assert seen == [True] * 5
+
+
+NUMBER = StructType([StructField("n", LongType())])
+PART = StructType([StructField("part", IntegerType())])
+
+
+def _numbers(spark, n):
+    return spark.range(n, n + 1).selectExpr("id AS n", "CAST(id % 3 AS INT) AS part")
+
+
+def test_old_batches_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "FANOUT", 2)
+    path = str(tmp_path / "table")
+    for n in range(11):
+        common.write_batch(_numbers(spark, n), path, n, ["part"])
+        assert _rows(common.read_batches(spark, path, NUMBER, None, PART)) == _rows(
+            spark.createDataFrame([(i, i % 3, i) for i in range(n + 1)]))
+    assert common.runs(0, 11) == [(0, 8), (8, 10), (10, 11)]
+    files = common.read_batches(spark, path, NUMBER, 11, PART).inputFiles()
+    assert {f.split("run=")[1].split("/")[0] for f in files} == {"0-8", "8-10", "10-11"}
+    assert sorted(r.n for r in common.read_batches(spark, path, NUMBER, 7, PART).collect()) == list(range(7))
+
+
+def test_a_stop_while_merging_loses_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(common, "FANOUT", 2)
+    path = str(tmp_path / "table")
+    for n in range(3):
+        common.write_batch(_numbers(spark, n), path, n)
+
+    def stop(rows):
+        raise KeyboardInterrupt
+    with pytest.raises(KeyboardInterrupt):
+        common.write_batch(_numbers(spark, 3), path, 3, merge=stop)
+    assert sorted(r.n for r in common.read_batches(spark, path, NUMBER).collect()) == [0, 1, 2, 3]
+    common.write_batch(_numbers(spark, 3), path, 3)
+    assert sorted(r.n for r in common.read_batches(spark, path, NUMBER).collect()) == [0, 1, 2, 3]
