@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..sources.schemas import FOREIGN_KEYS, RESTRICTED
+
 
 def leave_groups(group_members: DataFrame, calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply leave calls: a valid call removes the caller's own rows of that group that
@@ -24,34 +28,49 @@ def leave_groups(group_members: DataFrame, calls: DataFrame) -> tuple[DataFrame,
     return joined.filter(~removed).select(*group_members.columns), refused
 
 
-CASCADE_TABLES = ("game_groups", "group_members", "rounds", "submissions", "votes", "review_completions",
-                  "group_progress")
+def cascade_tables(root: str) -> list[str]:
+    """The tables that a delete from ``root`` can reach, each after all those it is reached through."""
+    reached, left = [root], {t for t, _, _ in FOREIGN_KEYS} - {root}
+    links = {table: {_table(parent) for t, c, parent in FOREIGN_KEYS if t == table and (t, c) not in RESTRICTED}
+             for table in left}
+    while ready := sorted(t for t in left if not links[t] & left):
+        reached += [t for t in ready if links[t] & set(reached)]
+        left -= set(ready)
+    return reached
 
 
-def purge_empty_groups(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Delete groups without any membership row and every row that cascades from them.
+def _table(parent: str) -> str:
+    return "profiles" if parent == "users" else parent
+
 
-    Returns the remaining rows of each affected table.  Each cascade step is a semi or
-    anti join on one key: groups, then their rounds, then the rounds' submissions,
-    votes and results, then votes on deleted submissions.
+def cascade_delete(tables: dict[str, DataFrame], root: str, ids: DataFrame) -> dict[str, DataFrame]:
+    """Delete the rows of ``root`` whose ``id`` is in ``ids``, and every row that goes with them.
+
+    Follows the declared foreign keys from table to table: a row goes if any of its cascading
+    references names a deleted row.  Returns the rows that stay in each table reached.  Every
+    reference is one semi join for the ids to pass on and one anti join for the rows that stay.
+    References that would refuse the delete are not judged here.
     """
-    named = tables["group_members"].filter(F.col("group_id").isNotNull()).select("group_id").distinct()
-    roots = (tables["game_groups"].filter(F.col("id").isNotNull()).select(F.col("id").alias("group_id"))
-             .join(named, "group_id", "left_anti").distinct())
-    dead_rounds = (tables["rounds"].join(roots, "group_id", "left_semi")
-                   .select(F.col("id").alias("round_id")).filter(F.col("round_id").isNotNull()).distinct())
-    dead_subs = (tables["submissions"].join(dead_rounds, "round_id", "left_semi")
-                 .select(F.col("id").alias("submission_id")).filter(F.col("submission_id").isNotNull()).distinct())
-    return {
-        "game_groups": tables["game_groups"].join(roots.select(F.col("group_id").alias("id")), "id", "left_anti"),
-        "group_members": tables["group_members"].join(roots, "group_id", "left_anti"),
-        "rounds": tables["rounds"].join(roots, "group_id", "left_anti"),
-        "submissions": tables["submissions"].join(dead_rounds, "round_id", "left_anti"),
-        "votes": tables["votes"].join(dead_rounds, "round_id", "left_anti").join(dead_subs, "submission_id",
-                                                                                 "left_anti"),
-        "review_completions": tables["review_completions"].join(dead_rounds, "round_id", "left_anti"),
-        "group_progress": tables["group_progress"].join(roots, "group_id", "left_anti"),
-    }
+    gone = {root: ids.select("id").dropna().distinct()}
+    stay = {root: tables[root].join(gone[root], "id", "left_anti").select(*tables[root].columns)}
+    reached = cascade_tables(root)
+    parents = {_table(parent) for _, _, parent in FOREIGN_KEYS}
+    for table in reached[1:]:
+        stay[table], dead = tables[table], []
+        for _, column, parent in (k for k in FOREIGN_KEYS if k[0] == table and k[:2] not in RESTRICTED):
+            if _table(parent) in gone:
+                named = gone[_table(parent)].select(F.col("id").alias(column))
+                stay[table] = stay[table].join(named, column, "left_anti").select(*tables[table].columns)
+                dead.append(tables[table].join(named, column, "left_semi"))
+        if table in parents:
+            gone[table] = reduce(DataFrame.unionByName, [d.select("id") for d in dead]).dropna().distinct()
+    return stay
+
+
+def purge_empty_groups(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Delete groups without any membership row, with all that cascades from them."""
+    named = tables["group_members"].select(F.col("group_id").alias("id")).dropna().distinct()
+    return cascade_delete(tables, "game_groups", tables["game_groups"].select("id").join(named, "id", "left_anti"))
 
 
 def profile_delete_blockers(profiles: DataFrame, groups: DataFrame, rounds: DataFrame) -> DataFrame:
@@ -111,17 +130,4 @@ def judge_deletes(requested: DataFrame, tables: dict[str, DataFrame]) -> DataFra
 
 def delete_profiles(deleted: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """The rows that stay in each affected table once the profiles in ``deleted`` are gone."""
-    def without(name: str, column: str) -> DataFrame:
-        gone = deleted.select(F.col("profile_id").alias(column))
-        return tables[name].join(gone, column, "left_anti").select(*tables[name].columns)
-
-    written = (tables["submissions"].join(deleted.select(F.col("profile_id").alias("user_id")), "user_id", "left_semi")
-               .select(F.col("id").alias("submission_id")))
-    return {
-        "profiles": without("profiles", "id"),
-        "group_members": without("group_members", "user_id"),
-        "submissions": without("submissions", "user_id"),
-        "votes": (without("votes", "voter_id").join(written, "submission_id", "left_anti")
-                  .select(*tables["votes"].columns)),
-        "review_completions": without("review_completions", "user_id"),
-    }
+    return cascade_delete(tables, "profiles", deleted.select(F.col("profile_id").alias("id")))

@@ -12,30 +12,37 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import new_output_dir
 from ..sources.schemas import DOMAINS, FOREIGN_KEYS, REQUIRED, UNIQUE_KEYS
+from .components import written
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+def _unique_keys(df: DataFrame, table: str) -> DataFrame:
+    """One row per table row and unique constraint whose key columns are all filled."""
+    keys = [F.when(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in columns]),
+                   F.struct(F.lit(name).alias("constraint_name"),
+                            F.array(*[F.col(k).cast("string") for k in columns]).alias("key")))
+            for name, columns in UNIQUE_KEYS[table]]
+    return df.select(F.lit(table).alias("table_name"), F.col(df.columns[0]).cast("long").alias("row_id"),
+                     F.inline(F.array_compact(F.array(*keys))))
+
+
 def unique_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Rows whose non-NULL key values occur in another row of the same table.
 
-    Keys are counted with a partially aggregated group-by; only keys seen twice are
-    joined back, so the join touches few rows even when the table is huge.
+    Each table is scanned once, and its keys are stored as rows of (constraint, key).  All of them are
+    then counted in one shuffle with partial sums, and the rows of repeated keys are picked by a
+    join that can split a key held by many rows.
     """
-    frames = []
-    for table, constraints in UNIQUE_KEYS.items():
-        df = tables[table]
-        first = df.columns[0]
-        for name, keys in constraints:
-            present = df.filter(reduce(lambda a, b: a & b, [F.col(k).isNotNull() for k in keys]))
-            repeated = present.groupBy(*keys).count().filter(F.col("count") > 1).drop("count")
-            frames.append(present.join(repeated, list(keys), "left_semi").select(
-                F.lit(table).alias("table_name"), F.lit(name).alias("constraint_name"),
-                F.col(first).cast("long").alias("row_id")))
-    return _union(frames)
+    keyed = _union([_unique_keys(tables[table], table) for table in UNIQUE_KEYS])
+    keyed = written(keyed, new_output_dir(keyed.sparkSession, "unique-keys"))
+    repeated = keyed.groupBy("constraint_name", "key").count().filter("count > 1")
+    return (keyed.join(repeated, ["constraint_name", "key"], "left_semi")
+            .select("table_name", "constraint_name", "row_id"))
 
 
 def null_violations(tables: dict[str, DataFrame]) -> DataFrame:

@@ -26,7 +26,7 @@ def leave_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def purge_empty_groups(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Delete groups without members and everything cascading from them; rows deleted and kept per table."""
     t = Tables(spark, data_dir)
-    tables = {name: t[name] for name in M.CASCADE_TABLES}
+    tables = {name: t[name] for name in M.cascade_tables("game_groups")}
     out = output_dir(spark, "purge_empty_groups", out_dir)
     remaining = {name: write(df, out, name) for name, df in M.purge_empty_groups(tables).items()}
     one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")

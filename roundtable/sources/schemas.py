@@ -111,6 +111,9 @@ FOREIGN_KEYS: tuple[tuple[str, str, str], ...] = (
     ("group_progress", "group_id", "game_groups"),
 )
 
+# References that refuse the delete of the row they name; all others go with it.
+RESTRICTED = (("game_groups", "created_by"), ("rounds", "word_id"), ("rounds", "truth_holder_id"))
+
 # Allowed values of the checked text columns of rounds.
 DOMAINS: dict[str, tuple[str, ...]] = {
     "phase": ("submitting", "voting", "results"),

@@ -6,10 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roundtable.operators import access
+from roundtable.operators import quality as quality_checks
 from roundtable.operators.calls import member_pairs
+from roundtable.operators.maintenance import cascade_delete, cascade_tables
 from roundtable.operators.tables import LARGEST, append_with_defaults
 from roundtable.plans import ingest, maintenance, onboarding, progress, quality, rounds, words
 from roundtable.sources import Tables
+from roundtable.sources.schemas import GAME_TABLES
 from roundtable.sources.tables import SchemaMismatchError
 
 
@@ -188,3 +191,27 @@ def test_new_ids_are_free_at_the_end_of_the_range(spark, stored, want):
                                   "id long, word string, definition string, example_sentence string")
     rows = spark.createDataFrame([("a",), ("b",), ("c",)], "word string")
     assert {r.id for r in append_with_defaults(table, rows, "words")[1].collect()} == want
+
+
+def test_a_deleted_round_takes_its_submissions_and_votes_along(spark, data_dir):
+    t = Tables(spark, data_dir)
+    tables = {name: t[name] for name in cascade_tables("rounds")}
+    assert sorted(tables) == ["review_completions", "rounds", "submissions", "votes"]
+    doomed = t.rounds.filter("id % 3 = 0").select("id")
+    stay = cascade_delete(tables, "rounds", doomed)
+    gone = {r.id for r in doomed.collect()}
+    texts = {r.id for r in t.submissions.filter("round_id % 3 = 0").collect() if r.round_id in gone}
+    for name, df in tables.items():
+        key = "id" if name == "rounds" else "round_id"
+        want = [r.id for r in df.collect() if r[key] not in gone and not (name == "votes" and r.submission_id in texts)]
+        assert stay[name].columns == df.columns
+        assert sorted(r.id for r in stay[name].collect()) == sorted(want)
+
+
+def test_unique_keys_take_one_scan_per_table(spark, data_dir, monkeypatch):
+    plans = []
+    monkeypatch.setattr(quality_checks, "written",
+                        lambda df, root: plans.append(df._jdf.queryExecution().executedPlan().toString()) or df)
+    t = Tables(spark, data_dir)
+    quality_checks.unique_violations({name: t[name] for name in GAME_TABLES})
+    assert [plan.count("FileScan") for plan in plans] == [len(GAME_TABLES)]
