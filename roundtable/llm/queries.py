@@ -66,10 +66,11 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document the mix of sources takes."""
+    """How many words of each document the mix of sources takes, and the slots where they stand."""
     return (mix_sources(_table(spark, data_dir, "documents"))
-            .groupBy("number", "row", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
-            .select("doc_id", "size", "source_size", "target", "taken"))
+            .groupBy("number", "row", "doc_id", "size", "source_size", "target")
+            .agg(F.sum("words").alias("taken"), F.sort_array(F.collect_set("slot")).alias("slots"))
+            .select("doc_id", "size", "source_size", "target", "taken", "slots"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,18 @@
 """The corpus pipeline on made-up documents with one case for every stage."""
 
 import random
+import uuid
 
 import corpus_pipeline
 
 
+def stored(spark, docs, folder):
+    """A stage's result as the next stage gets it."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    docs.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def test_each_stage_takes_effect(spark, tmp_path):
     rng = random.Random(9)
     vocabulary = ["".join(rng.choices("abcdefghijklmnop", k=6)) for _ in range(500)]
@@ -26,7 +34,7 @@ def test_each_stage_takes_effect(spark, tmp_path):
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     gone = []
     for _, stage in corpus_pipeline.STAGES[:3]:
-        left = stage(spark, docs, folder)
+        left = stored(spark, stage(spark, docs, folder), folder)
         assert left.columns == docs.columns
         before, after = ({r.doc_id for r in d.select("doc_id").collect()} for d in (docs, left))
         gone.append(before - after)
@@ -57,8 +65,18 @@ def test_rows_without_or_with_shared_ids_are_judged_one_by_one(spark, tmp_path):
 
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     for _, stage in corpus_pipeline.STAGES[:3]:
-        docs = stage(spark, docs, folder).localCheckpoint()
+        docs = stored(spark, stage(spark, docs, folder), folder)
     left = sorted((r.doc_id or 0, r.text) for r in docs.collect())
     assert left == sorted((i or 0, t) for i, t in [r for r in rows if r[0] % 10] + good)
     mixed = corpus_pipeline.mix(spark, docs, folder)
     assert len(left) < mixed.count() <= 2 * len(left)
+    assert {r.text for r in mixed.collect()} <= {text for _, text in left}
+
+
+def test_mix_is_stored_with_sources_interleaved(spark, tmp_path):
+    rows = [(i, f"word{i} " * 1024, "en", f"s{i % 2}", 1) for i in range(160)]
+    docs = stored(spark, spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long"),
+                  str(tmp_path))
+    mixed = [r.source for r in stored(spark, corpus_pipeline.mix(spark, docs, str(tmp_path)).coalesce(1), str(tmp_path)).collect()]
+    share = mixed.count("s0") / len(mixed)
+    assert all(abs(mixed[:n].count("s0") - n * share) < 4 for n in range(len(mixed)))
