@@ -3,8 +3,9 @@
 Each stage takes the documents that the one before kept and returns those that it keeps, with the
 columns of ``documents``.  The last stage adds each document's shard.
 
-Stages tell rows apart by a key of their own, so rows that share a ``doc_id`` or have none are
-judged one by one.
+Stages tell rows apart by the place where they are stored, so rows that share a ``doc_id`` or have
+none are judged one by one.  That needs ``docs`` as read from Parquet files, which ``run`` sees to.
+No stage changes a text.
 """
 
 from __future__ import annotations
@@ -13,23 +14,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roundtable.llm.decontamination import find_contained
-from roundtable.llm.mixing import WORD, mix_sources
+from roundtable.llm.mixing import mix_sources
 from roundtable.llm.near_duplicates import near_duplicates
 from roundtable.llm.quality import grade_documents, train_grades
 from roundtable.llm.queries import graded
 from roundtable.llm.sharding import shard_of
-from roundtable.llm.text import written
 from roundtable.session import new_output_dir
 
 SHARDS = 24
 
 
-KEY = "_row"
+KEY = "_stored_row"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """``docs`` with a key for every row, stored so that each reading sees the same keys."""
-    return written(docs.withColumn(KEY, F.monotonically_increasing_id()), "corpus-rows")
+    """``docs`` with a key for every row, from its file and its place there."""
+    return docs.withColumn(KEY, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
 
 
 def _without(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -63,21 +63,17 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that each source has its target share of the words.
 
-    A document appears once for each time that the mix takes it.  The one document per source
-    at which its target is reached is cut there.
+    A document appears once for each time that the mix takes it.  The one document per source at
+    which its target is reached is taken whole or not at all, whichever comes nearer to the target.
+    Rows are stored in the order of the mix, so any long stretch of it has each source in its share.
     """
-    rows = _keyed(docs)
     # Drawn by content, so that the mix does not depend on how the rows are stored.
-    drawn = rows.withColumn("_draw", F.xxhash64("doc_id", "text"))
+    drawn = _keyed(docs).withColumn("_draw", F.xxhash64("doc_id", "text"))
     takes = (mix_sources(drawn, id_col=KEY, draw_col="_draw").filter("words > 0").groupBy(KEY, "size", "pass")
-             .agg(F.sum("words").alias("_words"))
-             .select(KEY, F.when(F.col("_words") < F.col("size"), F.col("_words")).alias("_cut")))
-    spaced = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    cut = F.concat_ws("", F.slice(spaced, F.lit(1), F.col("_cut").cast("int")))
-    text = F.when(F.col("_cut").isNull(), F.col("text")).otherwise(cut)
-    length = F.when(F.col("_cut").isNull(), F.col("n_chars")).otherwise(F.char_length(cut))
-    return (rows.join(takes, KEY)
-            .withColumns({"text": text, "n_chars": length.cast("long")}).select(docs.columns))
+             .agg(F.sum("words").alias("_words"), F.min("slot").alias("_slot"))
+             .filter(F.col("_words") * 2 >= F.col("size")).select(KEY, "_slot"))
+    return (_keyed(docs).join(takes, KEY).repartitionByRange("_slot", KEY).sortWithinPartitions("_slot", KEY)
+            .select(docs.columns))
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
