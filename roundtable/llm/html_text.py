@@ -6,11 +6,14 @@ holds the article; the smallest density on its path up to the body is the thresh
 further parts of the article beside that path have to reach.  Elements whose tag, role or
 class says that they are not part of an article (menus, adverts, forms, comments, ...) are
 taken out first.  A form, or an element with such a class, that holds most of the page's text
-is a wrapper around the page and stays.
+is a wrapper around the page and stays.  Headings are never judged by their names.  Ids inside an
+article often repeat its headings (``social-history``), so there they count only for elements whose
+text is mostly links.
 """
 
 from __future__ import annotations
 
+import bisect
 import html
 import math
 import re
@@ -46,6 +49,7 @@ _MARKS = frozenset("""ad ads adv advert adverts advertisement adsense sponsor sp
     banners""".split())
 # Visitors may write more than the article has, so these go however long they are.
 _VISITORS = frozenset("comment comments disqus discussion replies".split())
+_VISITOR_IDS = frozenset("comments disqus disqus_thread".split())  # also inside an article
 _HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 
@@ -53,77 +57,132 @@ def _attributes(text: str) -> dict[str, str]:
     return {m[1].lower(): html.unescape(m[2] or m[3] or m[4] or "") for m in _ATTRIBUTE.finditer(text)}
 
 
-def _apart(name: str, attributes: dict[str, str]) -> int:
+def _named(names: str, whole: bool) -> int:
+    """2 if ``names`` hold one of visitors' comments, 1 for another part beside the article, else 0."""
+    found = names.lower().split()
+    if not _VISITORS.isdisjoint(found):
+        return 2
+    return int(not _MARKS.isdisjoint(found if whole else [part for x in found for part in re.split(r"[^a-z]+", x)]))
+
+
+def _apart(name: str, attributes: dict[str, str], within: bool) -> tuple[int, bool]:
     """How surely an element is no part of an article: 3 by its tag, 2 as visitors' comments,
-    1 by its other names or as a form, else 0."""
+    1 by its other names or as a form, else 0; and whether its id says so inside an article."""
     if name in _APART or "hidden" in attributes or attributes.get("aria-hidden") == "true" \
             or attributes.get("role", "").lower() in _ROLES or _HIDDEN.search(attributes.get("style", "")):
-        return 3
-    if name == "main":
-        return 0
-    names = f"{attributes.get('class', '')} {attributes.get('id', '')}".lower().split()
-    if not _VISITORS.isdisjoint(names):
-        return 2
-    if name != "article":
-        names = [part for x in names for part in re.split(r"[^a-z]+", x)]
-    return int(name == "form" or attributes.get("role", "").lower() == "form" or not _MARKS.isdisjoint(names))
+        return 3, False
+    if name == "main" or name in _HEADING:
+        return 0, False
+    by_class = _named(attributes.get("class", ""), name == "article")
+    by_id = _named(attributes.get("id", ""), name == "article")
+    if name == "form" or attributes.get("role", "").lower() == "form":
+        by_class = max(by_class, 1)
+    if not within or attributes.get("id", "").lower() in _VISITOR_IDS:
+        return max(by_class, by_id), False
+    return by_class, by_id > 0
+
+
+class _Open:
+    """The elements open at a place of the page, with the depths at which each tag is open."""
+
+    def __init__(self):
+        self.nodes, self.names = [0], ["body"]
+        self.depths: dict[str, list[int]] = {}
+        self.blocks: list[int] = []
+
+    def push(self, node: int, name: str) -> None:
+        self.depths.setdefault(name, []).append(len(self.nodes))
+        if name in _BLOCK:
+            self.blocks.append(len(self.nodes))
+        self.nodes.append(node)
+        self.names.append(name)
+
+    def cut(self, depth: int) -> None:
+        while len(self.nodes) > depth:
+            self.nodes.pop()
+            name = self.names.pop()
+            self.depths[name].pop()
+            if name in _BLOCK:
+                self.blocks.pop()
+
+    def deepest(self, name: str) -> int:
+        return self.depths[name][-1] if self.depths.get(name) else 0
+
+    def end(self, name: str) -> None:
+        """Close the last ``name``; an inline end tag does not close the block around it."""
+        depth = self.deepest(name)
+        if depth and (name in _BLOCK or not self.blocks or self.blocks[-1] < depth):
+            self.cut(depth)
+
+    def make_room(self, name: str) -> None:
+        """Close what a start tag ``name`` ends without an end tag."""
+        closed, limits = _CLOSES.get(name, ((), ()))
+        limit = max(map(self.deepest, limits), default=0)
+        for tag in closed:
+            depths = self.depths.get(tag, [])
+            first = bisect.bisect_right(depths, limit)
+            if first < len(depths):
+                self.cut(depths[first])
 
 
 def main_text(page: str) -> str:
     """The article of one page; its blocks are joined by an empty line."""
-    tags, parents, apart, links = ["body"], [-1], [0], [0]
+    tags, parents, apart, links, anchored, article = ["body"], [-1], [0], [0], [False], [False]
     pieces: list[tuple[int, int, str]] = []  # node, block, text
-    stack, block, at = [0], 0, 0
+    stack, block, at = _Open(), 0, 0
 
     def add(text: str) -> None:
         if text and not text.isspace():
-            pieces.append((stack[-1], block, html.unescape(text)))
+            pieces.append((stack.nodes[-1], block, html.unescape(text)))
         elif text and pieces:
-            pieces.append((stack[-1], block, " "))
+            pieces.append((stack.nodes[-1], block, " "))
 
-    while m := _TOKEN.search(page, at):
+    last = page.rfind(">")  # no tag ends behind it
+    while at <= last and (m := _TOKEN.search(page, at)):
         add(page[at:m.start()])
         at = m.end()
         name = (m[2] or m[5] or "").lower()
         if not name or name in ("html", "body", "head"):
             continue
         if m[1] or m[4]:
-            # An inline end tag does not close the block around it.
-            for depth in range(len(stack) - 1, 0, -1):
-                if tags[stack[depth]] == name:
-                    del stack[depth:]
-                    break
-                if name not in _BLOCK and tags[stack[depth]] in _BLOCK:
-                    break
+            stack.end(name)
             block += name in _BLOCK
             continue
         if name in _RAW:
             end = _RAW[name].search(page, at)
             at = end.end() if end else len(page)
             continue
-        closed, limits = _CLOSES.get(name, ((), ()))
-        for depth in range(len(stack) - 1, 0, -1) if closed else ():
-            if tags[stack[depth]] in limits:
-                break
-            if tags[stack[depth]] in closed:
-                del stack[depth:]
+        stack.make_room(name)
         block += name in _BLOCK
         if name in _VOID:
             add(" ")
             continue
+        up = stack.nodes[-1]
         attributes = _attributes(m[3] or m[6] or "") if (m[3] or m[6]) else {}
+        level, by_id = _apart(name, attributes, article[up])
         tags.append(name)
-        parents.append(stack[-1])
-        apart.append(_apart(name, attributes))
-        links.append(int(name == "a" or links[stack[-1]] == 1))
-        stack.append(len(tags) - 1)
-    add(page[at:])
+        parents.append(up)
+        apart.append(level)
+        anchored.append(by_id)
+        article.append(article[up] or name in ("article", "main"))
+        links.append(int(name == "a" or links[up] == 1))
+        stack.push(len(tags) - 1, name)
+    add(page[at:].partition("<!--")[0])
 
     n = len(tags)
     holds = [False] * n  # an article or the page's main part lies inside
     for i in range(n - 1, 0, -1):
         holds[parents[i]] |= holds[i] or tags[i] in ("article", "main")
     elsewhere = holds[0]  # then no other element can be the wrapper
+    size, linked = [0] * n, [0] * n
+    for i, _, text in pieces:
+        size[i] += len(text.strip())
+        linked[i] += len(text.strip()) * links[i]
+    for i in range(n - 1, 0, -1):
+        size[parents[i]] += size[i]
+        linked[parents[i]] += linked[i]
+        if anchored[i] and 2 * linked[i] > size[i]:
+            apart[i] = max(apart[i], 1)
     sure = [False] * n
     for i in range(1, n):
         sure[i] = sure[parents[i]] or apart[i] == 3 or (apart[i] == 2 and not holds[i])
@@ -132,19 +191,18 @@ def main_text(page: str) -> str:
         plain[i] += len(text.strip()) * (not links[i] and not sure[i])
     for i in range(n - 1, 0, -1):
         plain[parents[i]] += plain[i]
-    within, gone, form = [False] * n, [False] * n, [False] * n
+    gone, form = [False] * n, [False] * n
     for i in range(1, n):
         up = parents[i]
         form[i] = form[up] or tags[i] == "form"
-        within[i] = within[up] or tags[i] in ("article", "main")
         gone[i] = (gone[up] or sure[i] or (form[i] and tags[i] == "label")
                    or (apart[i] == 1 and not holds[i] and (2 * plain[i] <= plain[0] or elsewhere)))
         # The header of a page goes; of an article's own header the headings stay.
-        if tags[i] == "header" and not within[i] and not holds[i]:
+        if tags[i] == "header" and not article[i] and not holds[i]:
             gone[i] = True
     headed = [False] * n
     for i in range(1, n):
-        headed[i] = (headed[parents[i]] or (tags[i] == "header" and within[i])) and tags[i] not in _HEADING
+        headed[i] = (headed[parents[i]] or (tags[i] == "header" and article[i])) and tags[i] not in _HEADING
 
     chars, linked, count, anchors = [0] * n, [0] * n, [1] * n, [0] * n
     own = [0] * n
@@ -179,6 +237,10 @@ def main_text(page: str) -> str:
     whole = next((i for name in ("article", "main") for i in reversed(path) if tags[i] == name), None)
     threshold = min(dense[i] for i in path)
     chosen = {best if whole is None else whole}
+    if whole is not None and tags[whole] == "article":
+        # An article may be marked up in several elements side by side; lists of links are not part of it.
+        chosen |= {i for i in range(1, n) if tags[i] == "article" and parents[i] == parents[whole] and not gone[i]
+                   and 2 * linked[i] <= chars[i]}
     if whole is None:
         on_path = set(path)
         for i in range(1, n):
