@@ -1,11 +1,11 @@
 """Shards by a hierarchical weighted hash tree.
 
-Shards hang below racks and racks below regions.  A key descends the tree with one hash draw
-per level, in proportion to the capacity below each branch, and ends at a place for a shard.
-The last draw accepts the place with the shard's weight; a place without a shard has weight
-0.  A key that is not accepted starts again from the top with its next draws.
+Shards hang below racks and racks below regions.  For every key each shard draws a waiting time
+by hash, the shorter the larger its weight, and a branch has the shortest time below it.  A key
+descends region, rack and shard by the shortest time at each level.  So each branch is drawn in
+proportion to the summed weight below it, whatever the shape of the tree.
 
-A key's draws do not depend on the weights.  When a weight grows, keys move only into that
+A shard's draw does not depend on the others.  When a weight grows, keys move only into that
 shard; when it shrinks, only keys of that shard move; all other subtrees stay as they are.
 """
 
@@ -16,40 +16,37 @@ from pyspark.sql import functions as F
 
 from ..functions import positions_within
 
-FANOUT = (4, 4, 4)  # regions, racks of a region, shards of a rack
-DRAWS = 64
+RACK = 4  # shards of a rack
+REGION = 4  # racks of a region
 
 
-def shard_of(key: Column, weights: list[float], fanout: tuple[int, int, int] = FANOUT) -> Column:
-    """The shard (position in ``weights``) for ``key``.
+def _draw(key: Column, shard: int, weight: float) -> Column:
+    """The waiting time of one shard for ``key``, exponential with rate ``weight``, and its number."""
+    uniform = (F.shiftrightunsigned(F.xxhash64(key, F.lit(shard)), 11) + 1) / F.lit(float(1 << 53))
+    return F.struct((-F.log(uniform) / F.lit(float(weight))).alias("wait"), F.lit(shard).alias("shard"))
 
-    ``weights`` are between 0 and 1, shares of a full shard; at least one must be positive.
-    Places fill rack by rack.  A tree that is full must be given more regions, which moves keys
-    as a larger tree has more places; leave room for growth.
-    """
-    places = fanout[0] * fanout[1] * fanout[2]
-    if not 0 < len(weights) <= places or not all(0 <= w <= 1 for w in weights) or not any(weights):
-        raise ValueError(f"give 1 to {places} weights between 0 and 1, not all 0")
 
-    def uniform(*parts: Column) -> Column:
-        return F.shiftrightunsigned(F.xxhash64(*parts), 11) / F.lit(float(1 << 53))
+def _first(draws: list[Column]) -> Column:
+    return F.array_min(F.array(*draws))
+
 
-    def branch(draw: Column, level: int, above: Column) -> Column:
-        return F.floor(uniform(key, draw, F.lit(level), above) * fanout[level]).cast("int")
+def descend(key: Column, weights: list[float], rack: int = RACK, region: int = REGION) -> Column:
+    """The shard (position in ``weights``) for ``key`` as ``(wait, shard)``.
+
+    Weights are relative capacities; a shard of weight 0 takes no key.  Racks fill in order, and so
+    do regions.
+    """
+    if not any(weights) or min(weights) < 0:
+        raise ValueError("give weights of 0 or more, not all 0")
+    racks = [[_draw(key, i, weights[i]) for i in range(at, min(at + rack, len(weights))) if weights[i]]
+             for at in range(0, len(weights), rack)]
+    regions = [[_first(shards) for shards in racks[at:at + region] if shards] for at in range(0, len(racks), region)]
+    return _first([_first(below) for below in regions if below])
 
-    def place(draw: Column) -> Column:
-        region = branch(draw, 0, F.lit(0))
-        rack = region * fanout[1] + branch(draw, 1, region)
-        return rack * fanout[2] + branch(draw, 2, rack)
 
-    share = F.array(*[F.lit(float(w)) for w in weights])
-    seen = F.transform(F.sequence(F.lit(1), F.lit(DRAWS)),
-                       lambda draw: F.struct(place(draw).alias("place"), uniform(key, draw, F.lit(3)).alias("draw")))
-    taken = F.filter(seen, lambda x: x["draw"] < F.coalesce(F.get(share, x["place"]), F.lit(0.0)))
-    # For keys without an accepted draw: each shard draws a waiting time, the shortest wins.
-    waits = F.array_min(F.array(*[F.struct(-F.log(uniform(key, F.lit(i), F.lit("wait")) + F.lit(1e-18)) / F.lit(w),
-                                           F.lit(i).alias("shard")) for i, w in enumerate(weights) if w > 0]))
-    return F.coalesce(F.get(taken, F.lit(0))["place"], waits["shard"]).cast("int")
+def shard_of(key: Column, weights: list[float]) -> Column:
+    """The shard (position in ``weights``) for ``key``."""
+    return descend(key, weights)["shard"]
 
 
 def assign_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -63,9 +60,11 @@ def assign_shards(docs: DataFrame, shards: int = 24, id_col: str = "doc_id", tex
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
     key = F.col(id_col)
-    placed = docs.select(
+    found = docs.select(
         key, (F.octet_length(text) + 8).cast("long").alias("size"),
-        F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"),
-        shard_of(key, [1.0] * shards).alias("shard"), shard_of(key, [1.0] * (shards + 1)).alias("grown_shard"))
+        F.crc32(text).alias("text_crc32"), F.lit("key").alias("law"), descend(key, [1.0] * shards).alias("_found"))
+    grown = _first([F.col("_found"), _draw(key, shards, 1.0)])
+    placed = found.select(id_col, "size", "text_crc32", "law", F.col("_found.shard").alias("shard"),
+                          grown["shard"].alias("grown_shard"))
     numbered = positions_within(placed, ["shard"], [id_col, "text_crc32", "size"], position="slot", size="_rows")
     return numbered.select(id_col, "size", "text_crc32", "law", "shard", "slot", "grown_shard")
