@@ -3,8 +3,9 @@
 An item's MinHash picks one of its shingles per hash function.  The share of picked shingles
 that a document holds estimates the share of the item that the document contains, however
 long the document is, so plain set similarity between a short item and a long document is
-never needed.  Items are partitioned by size: up to ``PICKS`` shingles all are picked, above
-that one per hash function.  Candidates are confirmed on the item's full shingle set.
+never needed.  Items are partitioned by size: those shorter than a shingle are searched as runs
+of their own length, up to ``PICKS`` shingles all are picked, above that one per hash function.
+Candidates are confirmed on the item's full shingle set.
 """
 
 from __future__ import annotations
@@ -37,6 +38,12 @@ def picked(shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique([shingles[np.argmin(mix(shingles ^ seed))] for seed in seeds], return_counts=True)
 
 
+def joint_sets(words: np.ndarray, offsets: np.ndarray, widths: list[int]) -> Iterator[np.ndarray]:
+    """Each row's distinct shingles of all ``widths`` together."""
+    for sets in zip(*[shingle_sets(words, offsets, width) for width in widths]):
+        yield sets[0] if len(sets) == 1 else np.unique(np.concatenate(sets))
+
+
 class ItemIndex:
     """One block of items: picked shingles for the search and full sets for the check."""
 
@@ -68,13 +75,13 @@ class ItemIndex:
 
 
 def find_contained(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", item_col: str = "item_id",
-                   text_col: str = "text", width: int = 5, least: float = 0.8) -> DataFrame:
+                   text_col: str = "text", width: int = 5, least: float = 0.8, shortest: int = 1) -> DataFrame:
     """Pairs of a document and an item of which it contains the share ``least`` of word shingles.
 
     Returns ``(id_col, item_col, item_shingles, shared, containment)``.  Both tables have their
-    text in ``text_col``.  Case and ASCII punctuation do not matter.  A text shorter than
-    ``width`` words is one shingle, so such an item is found only in a document made of the same
-    words.  Texts that are NULL or hold no word match nothing.  Repeated rows each count.  Items
+    text in ``text_col``.  Case and ASCII punctuation do not matter.  An item shorter than
+    ``width`` words is found wherever its words stand in a row; one shorter than ``shortest``
+    only in a document made of the same words.  Texts that are NULL or hold no word match nothing.  Repeated rows each count.  Items
     are read in blocks of bounded size, with one pass over the documents per block.
     """
     def lowered(table: DataFrame, key: str) -> DataFrame:
@@ -82,15 +89,19 @@ def find_contained(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", it
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, 1):
-            found = list(shingle_sets(*hash_words(batch.column(1), SEPARATORS), width))
+            words, offsets = hash_words(batch.column(1), SEPARATORS)
+            sizes = np.diff(offsets)
+            widths = np.where((sizes >= max(1, shortest)) & (sizes < width), sizes, width)
+            found = [next(shingle_sets(words[at:at + n], np.array([0, n]), w))
+                     for at, n, w in zip(offsets.tolist(), sizes.tolist(), widths.tolist())]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(s) for s in found], pa.int64()),
-                 pa.array([s.tobytes() for s in found], pa.binary())], ["item", "n", "shingles"])
+                [batch.column(0), pa.array([len(s) for s in found], pa.int64()), pa.array(widths, pa.int64()),
+                 pa.array([s.tobytes() for s in found], pa.binary())], ["item", "n", "width", "shingles"])
 
     rows, source = lowered(docs, id_col), lowered(items, item_col)
     kind, item_kind = (t.schema["id"].dataType.simpleString() for t in (rows, source))
     shape = f"id {kind}, item {item_kind}, item_shingles long, shared long"
-    wanted = written(source.mapInArrow(sets, f"item {item_kind}, n long, shingles binary").filter("n > 0"),
+    wanted = written(source.mapInArrow(sets, f"item {item_kind}, n long, width long, shingles binary").filter("n > 0"),
                      "benchmark-items")
     blocks = -(-(wanted.agg(F.sum("n")).first()[0] or 0) // BLOCK)
     found = docs.sparkSession.createDataFrame([], shape)
@@ -99,14 +110,14 @@ def find_contained(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", it
         if not part.num_rows:
             continue
         shared = docs.sparkSession.sparkContext.broadcast((
-            part.column("item").combine_chunks(),
+            part.column("item").combine_chunks(), sorted({width, *part.column("width").to_pylist()}),
             ItemIndex([np.frombuffer(s, np.uint64) for s in part.column("shingles").to_pylist()])))
 
         def run(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
-            names, index = shared.value
+            names, widths, index = shared.value
             for batch in slices(batches, 1):
                 hits = [(row, i, common)
-                        for row, s in enumerate(shingle_sets(*hash_words(batch.column(1), SEPARATORS), width))
+                        for row, s in enumerate(joint_sets(*hash_words(batch.column(1), SEPARATORS), widths))
                         for i, common in index.search(s, least)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array([r for r, _, _ in hits], pa.int64())),
