@@ -55,9 +55,13 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
+    """Drop documents that contain a benchmark item.
+
+    An item of fewer than five words, such as an answer, proves nothing inside a longer document.
+    """
     rows = _keyed(docs)
-    return _without(rows, find_contained(rows, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_col=KEY))
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(rows, find_contained(rows, items, id_col=KEY, shortest=5))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
