@@ -99,9 +99,10 @@ def test_changed_export_is_refused(spark, data_root, tmp_path):
 def test_members_of_the_same_groups_are_compared_once(spark):
     for people in (50, 100):
         rows = spark.range(people).selectExpr("id AS user_id", "explode(array(1L, 2L)) AS group_id")
-        users, circles = access._shared_by_circle(member_pairs(rows))
+        users = access._groups_of_users(member_pairs(rows).withColumn("large", F.lit(False)))
         assert users.count() == people
-        assert [tuple(r) for r in circles.collect()] == [([1, 2], people)]
+        assert [([g.group_id for g in r.groups], r.excess) for r in access._shared_by_circle(users).collect()] == [
+            ([1, 2], people)]
         assert {r.co_members for r in access.co_members(rows).collect()} == {people - 1}
 
 
