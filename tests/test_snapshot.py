@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roundtable.operators import quality as Q
+from roundtable.operators import snapshot
 from roundtable.operators.snapshot import FILL_ORDER, admit
 from roundtable.plans import onboarding, quality
 from roundtable.sources import Tables
@@ -68,3 +69,18 @@ def test_conflicts_over_two_keys_are_settled_in_order(spark):
     accepted, refused = admit(table, "words", {})
     assert ordered(accepted.select("id", "word").collect()) == [(1, "a"), (2, "b"), (3, "c"), (4, "d"), (6, "f")]
     assert ordered(refused.collect()) == ordered(insert_in_turn([r.asDict() for r in table.collect()], "words", {}))
+
+
+@pytest.mark.parametrize("longest", [2000, 5])
+def test_long_chains_of_conflicts_take_few_passes(spark, monkeypatch, longest):
+    passes = []
+    take_firsts = snapshot._take_firsts
+    monkeypatch.setattr(snapshot, "_take_firsts", lambda *a: passes.append(1) or take_firsts(*a))
+    monkeypatch.setattr(snapshot, "CHAIN", longest)
+    # Neighbours share their id and their word in turn: 1 a, 1 b, 2 b, 2 c, 3 c ...
+    rows = [(i // 2, f"word {(i + 1) // 2:04}", "meaning", None) for i in range(1000 if longest > 1000 else 12)]
+    table = spark.createDataFrame(rows, "id long, word string, definition string, example_sentence string")
+    accepted, refused = admit(table, "words", {})
+    assert ordered(refused.collect()) == ordered(insert_in_turn([r.asDict() for r in table.collect()], "words", {}))
+    # A pass takes two rows off a chain: 12 rows are down to 4 after four passes.
+    assert accepted.count() == len(rows) / 2 and len(passes) == (1 if longest > 1000 else 4)
