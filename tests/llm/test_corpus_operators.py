@@ -340,7 +340,18 @@ def test_licences_by_family(spark):
     table = spark.createDataFrame(rows + [(i, sentence(12)) for i in range(100, 200)], "doc_id long, text string")
     got = {r.doc_id: (r.family, r.paragraph, r.confirmed) for r in find_licences(table, train_licences(table)).collect()}
     assert got[1] == ("mit", 1, True) and got[2] == ("cc-by-nc", 0, True) and got[7] == ("proprietary", 0, True)
-    assert not got[5][2] and set(got) == {1, 2, 5, 7}
+    assert not got[5][2] and got[6] == ("unknown", 0, False) and set(got) == {1, 2, 5, 6, 7, *range(100, 200)}
+
+
+def test_licence_notices_without_words_of_licensing(spark):
+    # A made-up wording of the MIT terms that never speaks of a licence or copyright.
+    notice = ("Leave is granted, free of charge, to any person obtaining a copy of this software and associated "
+              "documentation files, to deal in the Software without restriction")
+    rows = [(1, f"Title\n\t\n{notice}"), (2, "\n" + notice.replace(", ", ",\n")), (3, " \n\r\n")]
+    table = spark.createDataFrame(rows + [(i, sentence(12)) for i in range(100, 200)], "doc_id long, text string")
+    got = find_licences(table, train_licences(table)).filter("doc_id < 100").collect()
+    assert sorted((r.doc_id, r.paragraph, r.family, r.confirmed) for r in got) == [
+        (1, 0, "unknown", False), (1, 2, "mit", True), (2, 1, "mit", True)]
 
 
 def test_short_and_wrapped_licence_notices(spark):
