@@ -23,6 +23,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from ..functions import utc_day
 from ..session import new_output_dir
@@ -34,6 +35,7 @@ from .words import bank_positions, used_bank_words
 
 OPENED = "struct<day:date,round_type:string,ts:timestamp,call_id:bigint,actor_id:bigint>"
 LONG_AGO = -1  # the turn of all earlier rounds
+NEVER = np.iinfo(np.int64).max  # the turn of no round
 TIES = 20  # bits that order the requests of one microsecond
 
 
@@ -117,10 +119,12 @@ def replay_progress(openings: DataFrame, completions: DataFrame, stored: DataFra
     return known.select("group_id", F.aggregate(F.coalesce("events", F.array()), start, _apply).alias("_s")).select("group_id", "_s.*")
 
 
-def _first_uses(uses: DataFrame, key: str) -> DataFrame:
-    """Per ``key`` (group or caller), every word met there with its first use; the bank bounds the list."""
-    return (uses.groupBy(key, "position").agg(F.min("used").alias("used"))
-            .groupBy(key).agg(F.collect_list(F.struct("position", "used")).alias(f"_{key}_uses")))
+def _first_uses(uses: DataFrame) -> DataFrame:
+    """Per group, the words met there and the turn of their first use; the bank bounds the lists."""
+    return (uses.groupBy("group_id", "position").agg(F.min("used").alias("used"))
+            .groupBy("group_id").agg(F.collect_list(F.struct("position", "used")).alias("_uses"))
+            .select("group_id", F.col("_uses.position").cast("array<int>").alias("positions"),
+                    F.col("_uses.used").alias("turns")))
 
 
 def _choose(bank: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -130,33 +134,42 @@ def _choose(bank: int, seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterat
             x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
         return x ^ (x >> np.uint64(31))
 
+    def bounds(lists: pa.ListArray) -> np.ndarray:
+        return np.r_[0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy())]
+
     words = spread(np.arange(1, bank + 1, dtype=np.uint64) + (np.uint64(seed) << np.uint64(32)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            turns = batch.column("used").to_numpy()
-            own = spread(batch.column("call_id").to_numpy().view(np.uint64))
-            met = []
-            for name in ("_actor_id_uses", "_group_id_uses"):
-                uses = batch.column(name)
-                ends = np.cumsum(pc.fill_null(pc.list_value_length(uses), 0).to_numpy())
-                values = uses.flatten()
-                met.append((np.r_[0, ends], values.field("position").to_numpy(), values.field("used").to_numpy()))
+            asked, known = bounds(batch.column("asks")), bounds(batch.column("met"))
+            asks, met = batch.column("asks").flatten(), batch.column("met").flatten()
+            turns, groups = asks.field("used").to_numpy(), asks.field("group_id").to_pylist()
+            own = spread(asks.field("call_id").to_numpy().view(np.uint64))
+            ends, names, member = bounds(met.field("positions")), met.field("group_id").to_pylist(), met.field("member").to_pylist()
+            position, used = met.field("positions").flatten().to_numpy(), met.field("turns").flatten().to_numpy()
             picks, tiers = [], []
-            for i, turn in enumerate(turns):
-                for tier, (ends, position, used) in enumerate(met, 1):
-                    free = np.ones(bank, bool)
-                    mine = slice(ends[i], ends[i + 1])
-                    free[position[mine][used[mine] < turn]] = False
-                    if free.any():
-                        break
-                else:
-                    tier, free = 3, np.ones(bank, bool)
-                open_words = np.flatnonzero(free)
-                picks.append(int(open_words[np.argmin(spread(words[open_words] ^ own[i]))]) if bank else None)
-                tiers.append(tier)
-            yield pa.RecordBatch.from_arrays([batch.column("call_id"), pa.array(picks, pa.int64()),
-                                              pa.array(tiers, pa.int32())], ["call_id", "position", "tier"])
+            for caller in range(len(batch)):
+                first, there = np.full(bank, NEVER), {}
+                for g in range(known[caller], known[caller + 1]):
+                    uses = there[names[g]] = slice(ends[g], ends[g + 1])
+                    if member[g]:
+                        first[position[uses]] = np.minimum(first[position[uses]], used[uses])
+                for i in range(asked[caller], asked[caller + 1]):
+                    tier, free = 1, first >= turns[i]
+                    if not free.any():
+                        uses = there.get(groups[i], slice(0))
+                        tier, free = 2, np.ones(bank, bool)
+                        free[position[uses][used[uses] < turns[i]]] = False
+                    if not free.any():
+                        tier, free = 3, np.ones(bank, bool)
+                    open_words = np.flatnonzero(free)
+                    picks.append(int(open_words[np.argmin(spread(words[open_words] ^ own[i]))]) if bank else None)
+                    tiers.append(tier)
+            callers = batch.column("actor_id").take(pa.array(np.repeat(np.arange(len(batch)), np.diff(asked))))
+            columns = {"group_id": asks.field("group_id"), "actor_id": callers, "ts": asks.field("ts"),
+                       "call_id": asks.field("call_id"), "used": asks.field("used"), "position": pa.array(picks, pa.int64()),
+                       "tier": pa.array(tiers, pa.int32()), "_before": asks.field("position")}
+            yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
     return run
 
 
@@ -179,21 +192,23 @@ def draw_words(requests: DataFrame, group_members: DataFrame, words: DataFrame,
     now = written(requests.select("group_id", "actor_id", "ts", "call_id", turn.alias("used"),
                                   none.cast("long").alias("position"), none.cast("int").alias("tier")), root)
     callers = now.select(F.col("actor_id").alias("user_id")).distinct()
+    # The group of a request counts by itself, also if its caller is no member.
     pairs = written(member_pairs(group_members).join(callers, "user_id", "left_semi")
-                    .withColumnRenamed("user_id", "actor_id"), root)
+                    .select("group_id", F.col("user_id").alias("actor_id"), F.lit(True).alias("member"))
+                    .unionByName(now.select("group_id", "actor_id", F.lit(False).alias("member")))
+                    .groupBy("group_id", "actor_id").agg(F.max("member").alias("member")), root)
 
     choose = _choose(bank.count(), seed)
+    schema = StructType([*now.schema.fields, StructField("_before", LongType())])
     stale = now
     while True:
-        mine = pairs.join(stale.select("actor_id").distinct(), "actor_id", "left_semi")
+        # A caller's requests share one row, so the words met in a group are sent once per caller.
+        asks = stale.groupBy("actor_id").agg(
+            F.collect_list(F.struct("group_id", "ts", "call_id", "used", "position")).alias("asks"))
         uses = past.unionByName(now.filter(F.col("position").isNotNull()).select("group_id", "position", "used"))
-        lists = (stale.select("actor_id", "group_id", "call_id", "used")
-                 .join(_first_uses(mine.join(uses, "group_id"), "actor_id"), "actor_id", "left")
-                 .join(_first_uses(uses, "group_id"), "group_id", "left"))
-        drawn = written(lists.select("call_id", "used", "_actor_id_uses", "_group_id_uses")
-                        .mapInArrow(choose, "call_id long, position long, tier int")
-                        .join(stale.withColumnRenamed("position", "_before").drop("tier"), "call_id")
-                        .select(*now.columns, "_before"), root)
+        met = (pairs.join(stale.select("actor_id").distinct(), "actor_id", "left_semi").join(_first_uses(uses), "group_id")
+               .groupBy("actor_id").agg(F.collect_list(F.struct("group_id", "member", "positions", "turns")).alias("met")))
+        drawn = written(asks.join(met, "actor_id", "left").mapInArrow(choose, schema), root)
         changed = drawn.filter(~F.col("position").eqNullSafe(F.col("_before"))).select("group_id").distinct()
         if changed.isEmpty():
             break
