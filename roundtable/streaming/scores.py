@@ -20,6 +20,8 @@ equals the batch job over the votes delivered so far.
 from __future__ import annotations
 
 import os
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -79,7 +81,9 @@ def score_batch(batch: DataFrame, batch_id: int, submissions: DataFrame, rounds:
     touched = [r.bucket for r in ledger.select("bucket").distinct().collect()]
     path = os.path.join(out_dir, "totals")
     before = latest_totals(read_batches(spark, path, TOTAL_SCHEMA, batch_id, BUCKET).filter(F.col("bucket").isin(touched)))
-    totals = (before.select(*ledger.columns).join(ledger.select(*PLAYER), PLAYER, "left_semi").unionByName(ledger)
+    players = ledger.select(*[F.col(c).alias(f"_{c}") for c in PLAYER])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLAYER])  # votes of rounds without a group count too
+    totals = (before.select(*ledger.columns).join(players, same, "left_semi").unionByName(ledger)
               .groupBy(*PLAYER, "bucket").agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses")))
     write_batch(totals, path, batch_id, ["bucket"], latest_totals)
     ledger.unpersist()
