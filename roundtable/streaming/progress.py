@@ -108,21 +108,28 @@ def first_completion_copies(stream: DataFrame) -> DataFrame:
     return first_copies(stream.filter(F.col("fn") == COMPLETE), ["call_id"], CALL_ORDER, [])
 
 
+def decide_calls(changed: DataFrame, group_members: DataFrame, rounds: DataFrame) -> DataFrame:
+    """The given calls with their day and status: ``too_late`` or that of ``resolve_rounds``.
+
+    Only a call with an id and both times can be on time.  The others pass through the same joins
+    without a round to look up, so that the calls are read once.
+    """
+    on_time = F.col("call_id").isNotNull() & ~is_too_late()
+    asked = (changed.withColumn("_on_time", on_time).withColumn("_named", F.col("round_id"))
+             .withColumn("round_id", F.when(F.col("_on_time"), F.col("round_id"))))
+    return (C.resolve_rounds(asked, group_members, rounds)
+            .withColumn("status", F.when(F.col("_on_time"), F.col("status")).otherwise(F.lit("too_late")))
+            .withColumn("round_id", F.col("_named"))
+            .withColumn("day", utc_day("ts")).drop("_on_time", "_named", "fn", "actor_id"))
+
+
 def progress_batch(batch: DataFrame, batch_id: int, rounds: DataFrame, group_members: DataFrame,
                    out_dir: str) -> None:
     spark = batch.sparkSession
     meta = _last_meta(spark, out_dir, batch_id)
     watermark, closed = meta["watermark"], meta["closed_through"]
 
-    cols = ["call_id", *CALL_ORDER]
-    changed = changed_copies(batch, ["call_id"], CALL_ORDER)
-    late = is_too_late()
-    resolved = C.resolve_rounds(changed.filter(~late).select(*cols), group_members, rounds)
-    decided = (resolved.select("call_id", "status", "round_type")
-               .join(changed.select("call_id", "received_at", "group_id", "ts", "round_id", "_replaces"), "call_id",
-                     "right")
-               .withColumn("status", F.coalesce("status", F.lit("too_late")))
-               .withColumn("day", utc_day("ts")).persist())
+    decided = decide_calls(changed_copies(batch, ["call_id"], CALL_ORDER), group_members, rounds).persist()
     # The registry carries every decided call with its status; rejected calls are read
     # from it, and too-late calls also go to their own side output.
     write_batch(decided.select(*REGISTRY_SCHEMA.fieldNames(), "day"), os.path.join(out_dir, "registry"), batch_id,

@@ -158,6 +158,26 @@ def test_progress_stream_closes_days_and_drops_late_calls(spark):
         7: "not_member", 8: "round_not_found"}
 
 
+def test_calls_are_read_once_to_decide_them(spark):
+    members = spark.createDataFrame([(1, 10, 7, None)], SCHEMAS["group_members"])
+    word = (100, 10, 1, None, "results", T0, "word", T0.date(), None)
+    rounds = spark.createDataFrame([word, word], SCHEMAS["rounds"])
+    late = _h(72)
+    # Made up: calls without an id or a time, and a round that is stored twice.
+    rows = [(1, _h(1), "c", 7, 10, 100, _h(0), False), (2, late, "c", 7, 10, 100, _h(0), True),
+            (None, _h(1), "c", 7, 10, 100, _h(0), False), (4, None, "c", 7, 10, 100, _h(0), False),
+            (5, _h(1), "c", 7, 10, 100, None, False), (6, _h(1), "c", 8, 10, 100, _h(0), False),
+            (7, _h(1), "c", 7, 10, None, _h(0), False)]
+    calls = spark.createDataFrame(rows, "call_id long, received_at timestamp, fn string, actor_id long, group_id long, "
+                                        "round_id long, ts timestamp, _replaces boolean")
+    decided = S_progress.decide_calls(calls, members, rounds)
+    assert _rows(decided.select("call_id", "status", "round_type", "round_id")) == _rows(spark.createDataFrame(
+        [(1, "ok", "word", 100), (1, "ok", "word", 100), (2, "too_late", None, 100), (None, "too_late", None, 100),
+         (4, "too_late", None, 100), (5, "too_late", None, 100), (6, "not_member", None, 100), (6, "not_member", None, 100),
+         (7, "round_not_found", None, None)], "a long, b string, c string, d long"))
+    assert decided._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [call_id") == 1
+
+
 def _vote(i, rnd, voter, sub, hours):
     return (i, rnd, voter, sub, None if hours is None else _h(hours))
 
