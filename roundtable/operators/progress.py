@@ -116,8 +116,12 @@ def fold_progress(days: DataFrame, prior: DataFrame | None = None, every: int =
     state = progress_state(progress_history(days, prior, every))
     if prior is None:
         return state
-    untouched = prior.join(state.select("group_id"), "group_id", "left_anti").select(*PROGRESS_COLUMNS)
-    return state.unionByName(untouched)
+    # The days are folded once: a group's new row, laid beside its stored one, hides it.
+    rows = (state.withColumn("_new", F.lit(True))
+            .unionByName(prior.select(*PROGRESS_COLUMNS, F.lit(False).alias("_new"))))
+    changed = F.max("_new").over(Window.partitionBy("group_id"))
+    return (rows.withColumn("_changed", changed)
+            .filter(F.col("_new") | ~F.col("_changed") | F.col("group_id").isNull()).select(*PROGRESS_COLUMNS))
 
 
 def streak_history(days: DataFrame) -> DataFrame:

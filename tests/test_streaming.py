@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import re
 import tempfile
 
 import pytest
@@ -178,6 +179,19 @@ def test_calls_are_read_once_to_decide_them(spark):
     assert decided._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD [call_id") == 1
 
 
+def test_progress_is_folded_once_beside_the_stored_rows(spark):
+    day = T0.date()
+    days = spark.createDataFrame([(1, day, "word"), (None, day, "word")], "group_id long, day date, round_type string")
+    old = day - dt.timedelta(days=9)
+    # Made up: groups 2 and NULL are stored twice.
+    stored = [(g, 3, 0, False, 1, 2, old) for g in (1, 2, 2, None, None)]
+    prior = spark.createDataFrame(stored, S_progress.PROGRESS_SCHEMA)
+    folded = P.fold_progress(days, prior)
+    want = [(1, 4, 0, False, 1, 2, day), (None, 1, 0, False, 1, 1, day), *stored[1:]]
+    assert _rows(folded) == sorted(want, key=repr)
+    assert len(re.findall(r"LogicalRDD \[group_id#\d+L, day#", folded._jdf.queryExecution().optimizedPlan().toString())) == 1
+
+
 def _vote(i, rnd, voter, sub, hours):
     return (i, rnd, voter, sub, None if hours is None else _h(hours))
 
