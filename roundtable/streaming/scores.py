stream_score_totals: write each bucket of the scores table by one task

Symptom: every batch took longer than the one before, since it opened all small files of the earlier ones.
Evidence: each shuffle task wrote a file to each of the 64 buckets. With 570,000 votes in six batches, the query ran 6,522 tasks and took 139.6 CPU seconds; updating and reading the scores table took most of them.
Fix: rows are dealt to tasks by bucket before they are written, also when old batches are merged. With many shuffle partitions a bucket is split among several tasks, so tasks stay small as the table grows.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3976 -> 2277 s, shuffle 2.54 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.89 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7042 -> 3791 s, shuffle 14.69 -> 14.79 GB, spill 0.00 -> 0.00 GB, read 23.56 -> 22.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 5022 -> 2472 s, shuffle 2.62 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.26 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -85,7 +85,7 @@ def score_batch(batch: DataFrame, batch_id: int, submissions: DataFrame, rounds:
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLAYER])  # votes of rounds without a group count too
     totals = (before.select(*ledger.columns).join(players, same, "left_semi").unionByName(ledger)
               .groupBy(*PLAYER, "bucket").agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses")))
-    write_batch(totals, path, batch_id, ["bucket"], latest_totals)
+    write_batch(totals, path, batch_id, ["bucket"], latest_totals, BUCKETS)
     ledger.unpersist()
     changed.unpersist()
 

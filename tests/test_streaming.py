@@ -240,6 +240,19 @@ def test_scores_are_readable_after_every_batch(spark):
     assert seen == [True] * 5
 
 
+def _files_of_buckets(path):
+    """How many files each bucket folder below ``path`` holds."""
+    return {str(folder.relative_to(path)): len(list(folder.glob("part-*"))) for folder in path.glob("run=*/bucket=*")}
+
+
+def test_a_bucket_is_written_by_one_task(spark, tmp_path):
+    for n in range(2):
+        rows = spark.range(0, 2000, 1, 8).selectExpr("id AS n", "CAST(id % 64 AS INT) AS bucket")
+        common.write_batch(rows, str(tmp_path), n, ["bucket"], buckets=64)
+    files = _files_of_buckets(tmp_path)
+    assert len(files) == 64 * len(list(tmp_path.iterdir())) and set(files.values()) == {1}
+
+
 NUMBER = StructType([StructField("n", LongType())])
 PART = StructType([StructField("part", IntegerType())])
 
