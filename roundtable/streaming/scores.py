stream_score_totals: add a batch's points in one grouping

Symptom: the stored totals of a batch's players were shuffled three times to add a few points.
Evidence: one grouping found each player's latest row, a join kept the players of the batch, and a second grouping added the points. With 570,000 votes in six batches, the query took 162 stages, 72.7 CPU seconds and 254.3 MB of shuffle.
Fix: stored rows and new points are grouped by player once; players without new points are left out there.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3976 -> 2277 s, shuffle 2.54 -> 2.56 GB, spill 0.00 -> 0.00 GB, read 4.72 -> 3.89 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 7042 -> 3791 s, shuffle 14.69 -> 14.79 GB, spill 0.00 -> 0.00 GB, read 23.56 -> 22.66 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 110 -> 110 MB; with hot keys, at 1 GB of input CPU 5022 -> 2472 s, shuffle 2.62 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 4.26 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -20,10 +20,8 @@ equals the batch job over the votes delivered so far.
 from __future__ import annotations
 
 import os
-from functools import reduce
-from operator import and_
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import IntegerType, LongType, StructField, StructType, TimestampType
@@ -62,6 +60,17 @@ def latest_totals(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*PLAYER, "bucket").agg(last).select(*PLAYER, "_t.fools", "_t.correct_guesses", "bucket", f"_t.{BATCH}")
 
 
+def changed_totals(stored: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The new totals of the players in ``ledger``: its points added to each one's latest row in ``stored``."""
+    rows = stored.select(*ledger.columns, BATCH).unionByName(ledger.withColumn(BATCH, F.lit(None).cast("long")))
+
+    def total(points: str) -> Column:
+        change = F.sum(F.when(F.col(BATCH).isNull(), F.col(points)))  # NULL for players without a change
+        return (F.coalesce(F.max_by(points, BATCH), F.lit(0)) + change).alias(points)
+    return (rows.groupBy(*PLAYER, "bucket").agg(total("fools"), total("correct_guesses"))
+            .filter(F.col("fools").isNotNull()))
+
+
 def score_batch(batch: DataFrame, batch_id: int, submissions: DataFrame, rounds: DataFrame, out_dir: str) -> None:
     spark = batch.sparkSession
     changed = changed_copies(batch, PAIR, ["created_at", "id", "submission_id"]).persist()
@@ -80,12 +89,8 @@ def score_batch(batch: DataFrame, batch_id: int, submissions: DataFrame, rounds:
               .filter((F.col("fools") != 0) | (F.col("correct_guesses") != 0)).withColumn("bucket", bucket)).persist()
     touched = [r.bucket for r in ledger.select("bucket").distinct().collect()]
     path = os.path.join(out_dir, "totals")
-    before = latest_totals(read_batches(spark, path, TOTAL_SCHEMA, batch_id, BUCKET).filter(F.col("bucket").isin(touched)))
-    players = ledger.select(*[F.col(c).alias(f"_{c}") for c in PLAYER])
-    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PLAYER])  # votes of rounds without a group count too
-    totals = (before.select(*ledger.columns).join(players, same, "left_semi").unionByName(ledger)
-              .groupBy(*PLAYER, "bucket").agg(F.sum("fools").alias("fools"), F.sum("correct_guesses").alias("correct_guesses")))
-    write_batch(totals, path, batch_id, ["bucket"], latest_totals, BUCKETS)
+    stored = read_batches(spark, path, TOTAL_SCHEMA, batch_id, BUCKET).filter(F.col("bucket").isin(touched))
+    write_batch(changed_totals(stored, ledger), path, batch_id, ["bucket"], latest_totals, BUCKETS)
     ledger.unpersist()
     changed.unpersist()
 

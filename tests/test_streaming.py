@@ -240,6 +240,15 @@ def test_scores_are_readable_after_every_batch(spark):
     assert seen == [True] * 5
 
 
+def test_changed_players_get_new_totals(spark):
+    player = "group_id long, user_id long, bucket int, fools long, correct_guesses long"
+    stored = spark.createDataFrame([(10, 7, 1, 1, 1, 0), (10, 7, 1, 4, 2, 3), (10, 8, 1, 5, 5, 0), (None, 7, 2, 1, 0, 1)],
+                                   f"{player}, batch_id long")
+    ledger = spark.createDataFrame([(10, 7, 1, -1, 1), (None, 7, 2, 2, 0), (10, 9, 3, 1, 0)], player)
+    totals = S_scores.changed_totals(stored, ledger).select("group_id", "user_id", "bucket", "fools", "correct_guesses")
+    assert _rows(totals) == _rows(spark.createDataFrame([(10, 7, 1, 3, 3), (None, 7, 2, 3, 0), (10, 9, 3, 1, 0)], player))
+
+
 def _files_of_buckets(path):
     """How many files each bucket folder below ``path`` holds."""
     return {str(folder.relative_to(path)): len(list(folder.glob("part-*"))) for folder in path.glob("run=*/bucket=*")}
