stream_profiles: write each bucket of taken ids and names by one task

Symptom: a few hundred signups took most of a minute of CPU time, and more with every batch.
Evidence: each shuffle task wrote a file to each of the 256 buckets, and later batches opened them all. With 3,329 signups in six batches beside 21,000 accounts, the query ran 13,352 tasks, read 74.1 MB and took 187.6 CPU seconds and 10.2 seconds of garbage collection.
Fix: taken ids and names are dealt to tasks by bucket before they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3091 -> 1894 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.17 GB, longest task 11 -> 2 s, peak JVM execution memory of a task 236 -> 193 MB; at 6 GB of input CPU 7791 -> 2040 s, shuffle 0.39 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 2.68 -> 0.56 GB, longest task 8 -> 2 s, peak JVM execution memory of a task 236 -> 213 MB; with hot keys, at 1 GB of input CPU 3171 -> 1615 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.17 GB, longest task 23 -> 2 s, peak JVM execution memory of a task 236 -> 193 MB.

@@ -59,7 +59,7 @@ def decide_batch(batch: DataFrame, batch_id: int, profiles: DataFrame, out_dir:
         taken = read_batches(spark, path, TAKEN_SCHEMA, batch_id, BUCKET).filter(F.col("bucket").isin(buckets))
     decided = decide_signups(asked, taken, [ARRIVAL]).persist()
     new = decided.filter(F.col("status") == "accepted").select("id", "username")
-    write_batch(_filed(new.unionByName(taken) if batch_id == 0 else new), path, batch_id, ["bucket"])
+    write_batch(_filed(new.unionByName(taken) if batch_id == 0 else new), path, batch_id, ["bucket"], buckets=BUCKETS)
     write_batch(decided, os.path.join(out_dir, "decisions"), batch_id)
     write_batch(decided.filter(F.col("status") == "accepted").select("id", "username", "created_at"),
                 os.path.join(out_dir, "profiles_added"), batch_id)

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import pathlib
 import re
 import tempfile
 
@@ -119,6 +120,13 @@ def test_profile_stream_equals_batch_when_arrival_follows_ts(spark):
     assert _rows(S_profiles.read_decisions(spark, out)) == _rows(want)
 
 
+def test_profile_stream_files_accounts_in_few_files(spark):
+    profiles = spark.range(0, 2000, 1, 8).selectExpr("id", "concat('player', id) AS username")
+    out = _feed(spark, "signups", [[_signup(5000, "new@example.org", None, 0)]],
+                lambda src, out, ck: S_profiles.start_profile_stream(spark, src, profiles, out, ck, {"availableNow": True}))
+    assert set(_files_of_buckets(pathlib.Path(out, "taken")).values()) == {1}
+
+
 def _complete(cid, actor, group, rnd, ts, recv):
     return _call(cid, "complete_challenge", actor, group, rnd, ts, recv)
 
